@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators import clustering, correlation, prepare, profile, regression
+from cairn.operators import clustering, correlation, plots, prepare, profile, regression
 from cairn.plans import analysis
-from cairn.sources.tables import cover_plots
+from cairn.session import run_folder
+from cairn.sources import incremental
+from cairn.sources.tables import cover_plots, soil_types
 
 SURVEY = "cover_plots"
 CLUSTERS = analysis.DEFAULT_CLUSTERS
@@ -217,3 +219,53 @@ def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_all_models(spark: SparkSession, data_dir: str, clusters: int = CLUSTERS,
                    trees: int = TREES) -> DataFrame:
     return analysis.fit_all(cover_plots(spark, data_dir), clusters, trees, SEED)
+
+
+# ---- per-block and per-plot profiles --------------------------------------------
+
+def block_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plots.block_null_profile(cover_plots(spark, data_dir))
+
+
+def block_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plots.block_correlations(cover_plots(spark, data_dir))
+
+
+def hot_block_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plots.hot_block_profile(cover_plots(spark, data_dir))
+
+
+def late_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plots.late_load_audit(cover_plots(spark, data_dir))
+
+
+def approx_distinct_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plots.approx_distinct_blocks(cover_plots(spark, data_dir))
+
+
+def cover_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plots.cover_type_distribution(cover_plots(spark, data_dir))
+
+
+def plot_soil_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plots.plot_soil_summary(cover_plots(spark, data_dir), soil_types(spark, data_dir))
+
+
+def dedupe_to_table(df: DataFrame, path: str) -> DataFrame:
+    """Write one row per plot (all columns) to ``path`` and return the stored table."""
+    plots.dedupe_plots(df).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def plot_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "plot_dedupe")
+    stored = dedupe_to_table(cover_plots(spark, data_dir), f"{out}/plots")
+    return stored.select("plot_id", "block_code", "cover_type", "elevation", "canopy_density",
+                         "surveyed_at", "loaded_at")
+
+
+def plot_incremental_load(spark: SparkSession, data_dir: str, batches: int = 6) -> DataFrame:
+    out = run_folder(spark, "plot_incremental_load")
+    table = incremental.load_by_time(cover_plots(spark, data_dir), f"{out}/plots",
+                                     key="plot_id", time_col="loaded_at", batches=batches)
+    return table.select("plot_id", "block_code", "cover_type", "surveyed_at", "loaded_at")
