@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import clustering, correlation, plots, prepare, profile, regression
-from cairn.plans import analysis
+from cairn.plans import analysis, grouped_runs
 from cairn.session import run_folder
 from cairn.sources import incremental
 from cairn.sources.tables import cover_plots, soil_types
@@ -269,3 +269,19 @@ def plot_incremental_load(spark: SparkSession, data_dir: str, batches: int = 6)
     table = incremental.load_by_time(cover_plots(spark, data_dir), f"{out}/plots",
                                      key="plot_id", time_col="loaded_at", batches=batches)
     return table.select("plot_id", "block_code", "cover_type", "surveyed_at", "loaded_at")
+
+
+def block_analysis_runs(spark: SparkSession, data_dir: str, clusters: int = CLUSTERS,
+                        trees: int = TREES, test_pct: int = TEST_PCT) -> DataFrame:
+    """Split, linear, k-means and forest fits run separately for every block."""
+    analysis.validate_options(clusters, trees, test_pct)
+    df = cover_plots(spark, data_dir)
+    roles = _roles(df)
+    clean = plots.with_block(prepare.drop_incomplete(df))
+    rows = prepare.assemble_features(clean, roles, keep=("block",))
+    prepared = grouped_runs.prepare_groups(rows, "block", test_pct, SEED)
+    options = prepared.select("block").distinct().select(
+        "block", F.lit(clusters).alias("clusters"), F.lit(trees).alias("trees"))
+    res = grouped_runs.fit_groups(prepared, "block", len(roles.features), options, SEED)
+    return res.select("block", "clean_rows", "lr_rmse", "lr_r2", "kmeans_wssse", "rf_rmse",
+                      "rf_r2")
