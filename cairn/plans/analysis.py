@@ -194,3 +194,67 @@ def report_row(report: dict) -> tuple:
 
 def qcols(names):
     return [qcol(n) for n in names]
+
+
+def report_frame(spark, report: dict) -> DataFrame:
+    """The report dict as a one-row DataFrame with the saved-report schema."""
+    from cairn.operators.reports import REPORT_SCHEMA
+
+    d, o, s, m = report["dataset"], report["options"], report["statistics"], report["mlresults"]
+    row = (
+        (d["filename"], d["rows"], d["columns"]),
+        (o["clusters"], o["trees"], o["testsplit"]),
+        (s["numrows"], s["numcols"], s["numericcols"], s["cleanrows"]),
+        ((m["linearregression"]["rmse"], m["linearregression"]["r2"],
+          m["linearregression"]["time"]),
+         (m["kmeans"]["wssse"], m["kmeans"]["clusters"], m["kmeans"]["time"]),
+         (m["randomforest"]["rmse"], m["randomforest"]["r2"], m["randomforest"]["trees"],
+          m["randomforest"]["time"]),
+         (m["correlation"]["strongest"], m["correlation"]["value"])),
+        [(b["cores"], b["time"], b["speedup"], b["efficiency"]) for b in report["benchmark"]],
+    )
+    return spark.createDataFrame([row], REPORT_SCHEMA)
+
+
+def save_report(spark, report: dict, out_dir: str) -> None:
+    """Write the report as one JSON document and its timings as a headed CSV.
+
+    Both writes use an explicit overwrite mode; NULL fields are written as null.
+    """
+    frame = report_frame(spark, report)
+    frame.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false") \
+        .json(f"{out_dir}/report")
+    frame.select(F.inline("benchmark")).select("cores", "time", "speedup", "efficiency") \
+        .coalesce(1).write.mode("overwrite").option("header", "true").csv(f"{out_dir}/timings")
+
+
+def time_fits(p: Prepared, clusters: int, trees: int, seed: int = 42) -> float:
+    """Wall time of the three fits (linear, k-means, forest) on all prepared rows."""
+    t0 = time.perf_counter()
+    regression.linear_fit(p.rows)
+    clustering.kmeans_fit(p.rows, clusters, seed)
+    regression.forest_fit(p.rows, trees, seed)
+    return time.perf_counter() - t0
+
+
+def benchmark_sweep(df: DataFrame, clusters: int, trees: int, cores=(1, 2, 4, 8),
+                    seed: int = 42) -> DataFrame:
+    """Time the three fits with the rows spread over 1, 2, 4 and 8 partitions.
+
+    The partition count bounds how many tasks each fit stage runs at once, so
+    it plays the part of the core count. Speedup and efficiency are derived
+    from the one-partition time as in the run log.
+    """
+    spark = df.sparkSession
+    p = prepared(df, None, seed, keep=())
+    rows = []
+    try:
+        for n in cores:
+            spread = Prepared(p.roles, p.rows.repartition(n).checkpoint(eager=True))
+            rows.append((n, time_fits(spread, clusters, trees, seed)))
+    finally:
+        p.release()
+    base = dict(rows).get(1)
+    out = [(n, t, (base / t) if base else None, (100.0 * base / t / n) if base else None)
+           for n, t in rows]
+    return spark.createDataFrame(out, "cores int, time double, speedup double, efficiency double")

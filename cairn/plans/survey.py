@@ -285,3 +285,22 @@ def block_analysis_runs(spark: SparkSession, data_dir: str, clusters: int = CLUS
     res = grouped_runs.fit_groups(prepared, "block", len(roles.features), options, SEED)
     return res.select("block", "clean_rows", "lr_rmse", "lr_r2", "kmeans_wssse", "rf_rmse",
                       "rf_r2")
+
+
+def survey_analysis_run(spark: SparkSession, data_dir: str, clusters: int = CLUSTERS,
+                        trees: int = TREES, test_pct: int = TEST_PCT) -> DataFrame:
+    """The whole analysis of the survey table, saved as one report document.
+
+    Options are checked before the table is read. The report (five sections)
+    is written as one JSON document and its timings as a headed CSV.
+    """
+    analysis.validate_options(clusters, trees, test_pct)
+    report = analysis.run_analysis(cover_plots(spark, data_dir), SURVEY, clusters, trees,
+                                   test_pct, seed=SEED)
+    analysis.save_report(spark, report, run_folder(spark, "survey_analysis_run"))
+    return spark.createDataFrame([analysis.report_row(report)], analysis.report_row_schema())
+
+
+def survey_benchmark_sweep(spark: SparkSession, data_dir: str, clusters: int = CLUSTERS,
+                           trees: int = TREES) -> DataFrame:
+    return analysis.benchmark_sweep(cover_plots(spark, data_dir), clusters, trees)

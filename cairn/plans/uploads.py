@@ -171,3 +171,10 @@ def target_correlations(parsed: up.ParsedUploads, max_features: int = 10) -> Dat
 
 def upload_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return target_correlations(_parsed(spark, data_dir))
+
+
+def upload_analysis_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cairn.plans.upload_runs import run_upload_analyses
+
+    out = run_folder(spark, "upload_analysis_runs")
+    return run_upload_analyses(tables.run_requests(spark, data_dir), _uploads(spark, data_dir), out)
