@@ -1,7 +1,7 @@
 """The analysis of one table: profile, clean, split, fit, correlate, report.
 
-:func:`prepared` materialises the cleaned, packed and split rows once, with a
-reliable checkpoint, so the model fits (which scan their input many times) and
+:func:`prepared` writes the cleaned, packed and split rows once to the state
+folder and reads them back, so the model fits (which scan their input many times) and
 the scoring of both sides all read the same rows without rescanning the source
 and survive the loss of an executor.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.columns import numeric_fields, qcol
 from cairn.operators import clustering, correlation, prepare, regression
-from cairn.session import ensure_checkpoint_dir
+from cairn.session import materialise
 
 DEFAULT_CLUSTERS = 3
 DEFAULT_TREES = 20
@@ -62,7 +62,7 @@ class Prepared:
 
 def prepared(df: DataFrame, test_pct: float | None = DEFAULT_TEST_PCT, seed: int = 42,
              keep=("plot_id",), roles: prepare.Roles | None = None) -> Prepared:
-    """Clean rows packed for the models, tagged by side and checkpointed once."""
+    """Clean rows packed for the models, tagged by side and written once."""
     roles = roles or prepare.select_roles(df)
     clean = prepare.drop_incomplete(df)
     keep = [k for k in keep if k in df.columns]
@@ -72,8 +72,7 @@ def prepared(df: DataFrame, test_pct: float | None = DEFAULT_TEST_PCT, seed: int
         rows = prepare.train_test_split(rows, test_pct, seed)
     else:
         rows = rows.withColumn("side", F.lit("train"))
-    ensure_checkpoint_dir(df.sparkSession)
-    rows = _spread(rows).checkpoint(eager=True)
+    rows = materialise(_spread(rows), "prepared")
     return Prepared(roles, rows)
 
 
@@ -250,7 +249,7 @@ def benchmark_sweep(df: DataFrame, clusters: int, trees: int, cores=(1, 2, 4, 8)
     rows = []
     try:
         for n in cores:
-            spread = Prepared(p.roles, p.rows.repartition(n).checkpoint(eager=True))
+            spread = Prepared(p.roles, materialise(p.rows.repartition(n), "spread"))
             rows.append((n, time_fits(spread, clusters, trees, seed)))
     finally:
         p.release()

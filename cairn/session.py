@@ -45,3 +45,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialise(df, job: str = "stage"):
+    """Write ``df`` as Parquet under the state root and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the rows
+    once and gives the optimiser the table's real size, so later joins with
+    a small result can be broadcast.
+    """
+    spark = df.sparkSession
+    path = f"{state_root(spark)}/cairn/stages/{job}-{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
