@@ -8,6 +8,7 @@ and survive the loss of an executor.
 
 from __future__ import annotations
 
+import os
 import time
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from cairn.functions.columns import numeric_fields, qcol
 from cairn.operators import clustering, correlation, prepare, regression
 from cairn.session import materialise
+from cairn.sources import files
 
 DEFAULT_CLUSTERS = 3
 DEFAULT_TREES = 20
@@ -227,6 +229,20 @@ def save_report(spark, report: dict, out_dir: str) -> None:
         .coalesce(1).write.mode("overwrite").option("header", "true").csv(f"{out_dir}/timings")
 
 
+def analyse_file(spark, path: str, clusters: int, trees: int, test_pct: int, out_dir: str,
+                 format: str | None = None, seed: int = 42, **options) -> dict:
+    """Load a dataset file by its suffix, run the whole analysis and save its report.
+
+    ``path`` may be one file or a folder of part files; ``format`` overrides the
+    suffix and ``options`` pass through to the reader.
+    """
+    df = files.load_table(spark, path, format, **options)
+    report = run_analysis(df, os.path.basename(path.rstrip("/")), clusters, trees, test_pct,
+                          seed=seed)
+    save_report(spark, report, out_dir)
+    return report
+
+
 def time_fits(p: Prepared, clusters: int, trees: int, seed: int = 42) -> float:
     """Wall time of the three fits (linear, k-means, forest) on all prepared rows."""
     t0 = time.perf_counter()
