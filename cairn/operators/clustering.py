@@ -13,6 +13,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.functions.columns import is_finite
+
 VEC = "__vec"
 
 
@@ -27,6 +29,9 @@ def kmeans_fit(points: DataFrame, k: int, seed: int = 42, point_col: str = "poin
     """
     if k < 2:
         raise ValueError("k must be at least 2")
+    if points.where(F.exists(point_col, lambda x: ~is_finite(x))).limit(1).count():
+        # A point at infinity leaves no finite centres, so there is no fit.
+        return []
     km = KMeans(featuresCol=VEC, k=k, seed=seed, maxIter=max_iter, tol=tol,
                 initMode="k-means||", initSteps=2, distanceMeasure="euclidean")
     model = km.fit(points.select(array_to_vector(F.col(point_col)).alias(VEC)))
@@ -46,7 +51,12 @@ def _sqdist(point: Column, centre) -> Column:
 
 
 def nearest(point: Column, centres) -> tuple[Column, Column]:
-    """(cluster, squared distance) of the nearest centre; ties go to the lower number."""
+    """(cluster, squared distance) of the nearest centre; ties go to the lower number.
+
+    With no centres (no finite fit) both are NULL.
+    """
+    if not centres:
+        return F.lit(None).cast("int"), F.lit(None).cast("double")
     dists = [_sqdist(point, c) for c in centres]
     best = F.least(*dists) if len(dists) > 1 else dists[0]
     cluster = None

@@ -9,6 +9,7 @@ expression over the returned coefficients so it stays in whole-stage codegen.
 from __future__ import annotations
 
 import math
+import sys
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
@@ -25,6 +26,26 @@ def with_vectors(df: DataFrame, col: str = "features") -> DataFrame:
     return df.withColumn(VEC, array_to_vector(F.col(col)))
 
 
+def non_finite_row(col: str = "features", label: str | None = "label") -> F.Column:
+    """True when a feature value (or the label) is NaN or infinite."""
+    bad = F.exists(col, lambda x: ~is_finite(x))
+    return bad | ~is_finite(F.col(label)) if label else bad
+
+
+def bounded_features(col: str = "features") -> F.Column:
+    """Features with ±infinity replaced by the largest finite doubles.
+
+    The order of the values is unchanged, so every threshold split of a tree
+    separates the same rows; MLlib's trees refuse infinite inputs.
+    """
+    inf = float("inf")
+    return F.transform(col, lambda x: F.when(x == F.lit(inf), F.lit(MAX_DOUBLE))
+                       .when(x == F.lit(-inf), F.lit(-MAX_DOUBLE)).otherwise(x))
+
+
+MAX_DOUBLE = sys.float_info.max
+
+
 def _finite(v):
     return None if v is None or not math.isfinite(v) else float(v)
 
@@ -35,6 +56,11 @@ def linear_fit(train: DataFrame, max_iter: int = 10):
     Returns ``[intercept, b1, ..., bp]`` in original units (non-finite as None).
     The normal-equation solver aggregates X'X in one distributed pass.
     """
+    width = train.agg(F.max(F.size("features")).alias("p"),
+                      F.max(F.when(non_finite_row(), 1).otherwise(0)).alias("bad")).first()
+    if width["bad"]:
+        # An infinite value leaves no finite least-squares solution.
+        return [None] * ((width["p"] or 0) + 1)
     lr = LinearRegression(
         featuresCol=VEC, labelCol="label", maxIter=max_iter, regParam=0.0,
         elasticNetParam=0.0, fitIntercept=True, standardization=True, solver="normal",
@@ -92,7 +118,7 @@ def forest_fit(train: DataFrame, trees: int, seed: int = 42, max_depth: int = 5)
         impurity="variance", bootstrap=True, subsamplingRate=1.0,
         featureSubsetStrategy="auto", seed=seed,
     )
-    return rf.fit(with_vectors(train))
+    return rf.fit(train.withColumn(VEC, array_to_vector(bounded_features())))
 
 
 def forest_trees(spark: SparkSession, model) -> DataFrame:
@@ -103,7 +129,7 @@ def forest_trees(spark: SparkSession, model) -> DataFrame:
 
 def forest_predict(model, df: DataFrame) -> DataFrame:
     """Adds ``prediction``: the mean of the trees' predictions."""
-    out = model.transform(with_vectors(df)).drop(VEC)
+    out = model.transform(df.withColumn(VEC, array_to_vector(bounded_features()))).drop(VEC)
     return out.withColumn("prediction", finite_or_null(F.col("prediction")))
 
 
