@@ -8,7 +8,6 @@ setting gets a fresh temporary folder, so tests can run anywhere.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -27,8 +26,6 @@ def state_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running cairn jobs")
         root = tempfile.mkdtemp(prefix="cairn-state-")
         sc.setCheckpointDir(root)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root.rstrip("/")
 
 
@@ -41,10 +38,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the state root."""
-    path = f"{state_root(spark)}/cairn/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{state_root(spark)}/cairn/{job}/{uuid.uuid4().hex}"
 
 
 def materialise(df, job: str = "stage"):
