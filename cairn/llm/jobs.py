@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn import session
-from cairn.llm import html_text, language_id, packing, quality_rules, token_counts, token_files
+from cairn.llm import (decontamination, html_text, language_id, license_scan, near_dedup, packing, quality_rules,
+                       token_counts, token_files)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,3 +59,18 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every stored web page."""
     return html_text.extract(_table(spark, data_dir, "pages"))
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of copies and near copies that every document belongs to."""
+    return near_dedup.find_duplicates(_table(spark, data_dir, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that a document contains."""
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document states."""
+    return license_scan.scan(_table(spark, data_dir, "documents"))

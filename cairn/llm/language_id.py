@@ -201,3 +201,12 @@ def identify(docs: DataFrame, model: Model, penalty: float = 8.0, with_spans: bo
 
     return text.id_and_text(docs).mapInArrow(
         labels, "doc_id long, lang_pred string, score double, spans array<struct<start:long,end:long,lang:string>>")
+
+
+def keep_identified(docs: DataFrame, model: Model, least_score: float = 0.5, penalty: float = 8.0) -> DataFrame:
+    """``docs`` without texts of no language, or of none that has ``least_score`` of the letters."""
+    def known(texts):
+        return np.asarray([lang != "und" and score >= least_score
+                           for lang, score, _ in label(texts, model, penalty, with_spans=False)], bool)
+
+    return text.keep_rows(docs, known)

@@ -103,6 +103,25 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int
     return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -gain.get(i, 0))]
 
 
+def verdicts(texts: list[str], ordered: Sequence[Rule]) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """Counts, base_failed and kept of each text. A rule sees only what earlier ones left."""
+    counts = count(texts)
+    failed = base_failed(counts)
+    left = np.flatnonzero(~failed)
+    for rule in ordered:
+        if len(left):
+            left = left[~rule.rejects([texts[i] for i in left], counts.iloc[left])]
+    kept = np.zeros(len(texts), bool)
+    kept[left] = True
+    return counts, failed, kept
+
+
+def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 1000) -> DataFrame:
+    """``docs`` without the rows that ``judge`` does not keep."""
+    ordered = order_rules(docs, rules, sample_rows)
+    return text.keep_rows(docs, lambda texts: verdicts(texts, ordered)[2])
+
+
 _VERDICT = pa.schema([("doc_id", pa.int64()), *((c, pa.int64()) for c in COUNTS), ("base_failed", pa.bool_()),
                       ("kept", pa.bool_())])
 
@@ -115,20 +134,13 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 100
     """
     ordered = order_rules(docs, rules, sample_rows)
 
-    def verdicts(rows):
+    def judged(rows):
         for batch in rows:
             ids, texts = batch.column("doc_id"), batch.column("text").to_pylist()
             for a, b in text.row_groups(texts):
-                found, counts = texts[a:b], count(texts[a:b])
-                failed = base_failed(counts)
-                left = np.flatnonzero(~failed)
-                for rule in ordered:
-                    if len(left):
-                        left = left[~rule.rejects([found[i] for i in left], counts.iloc[left])]
-                kept = np.zeros(b - a, bool)
-                kept[left] = True
+                counts, failed, kept = verdicts(texts[a:b], ordered)
                 yield text.batch({"doc_id": ids[a:b], **{c: counts[c] for c in COUNTS}, "base_failed": failed,
                                   "kept": kept}, _VERDICT)
 
     return text.id_and_text(docs).mapInArrow(
-        verdicts, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, kept boolean")
+        judged, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, kept boolean")

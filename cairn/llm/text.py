@@ -7,7 +7,7 @@ slices, so the temporary arrays stay small while every character is read.
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -37,6 +37,17 @@ def id_and_text(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
                        F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
 
 
+def keep_rows(docs: DataFrame, kept: Callable[[list[str]], np.ndarray]) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose text passes ``kept``. A null text is passed as empty."""
+    def chosen(rows):
+        for batch in rows:
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            for a, b in row_groups(texts):
+                yield batch.slice(a, b - a).filter(pa.array(kept(texts[a:b]), pa.bool_()))
+
+    return docs.mapInArrow(chosen, docs.schema)
+
+
 def row_groups(texts: list[str], limit: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
     """Ranges of neighbouring rows that together hold about ``limit`` characters."""
     start = size = 0
