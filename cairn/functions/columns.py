@@ -13,6 +13,13 @@ from pyspark.sql import types as T
 FLOATING = (T.DoubleType, T.FloatType)
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    day = F.lit(86_400_000_000)
+    micros = F.unix_micros(ts)
+    return F.date_from_unix_date(((micros - F.pmod(micros, day)) / day).cast("int"))
+
+
 def quote(name: str) -> str:
     """Back-tick quote a column name for use in expressions."""
     return "`" + name.replace("`", "``") + "`"

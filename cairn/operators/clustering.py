@@ -19,7 +19,7 @@ VEC = "__vec"
 
 
 def kmeans_fit(points: DataFrame, k: int, seed: int = 42, point_col: str = "point",
-               max_iter: int = 300, tol: float = 1e-9) -> list[list[float]]:
+               max_iter: int = 10_000, tol: float = 1e-9) -> list[list[float]]:
     """Euclidean k-means (k-means|| start) on unscaled points; returns the centres.
 
     Iterates until the centres stop moving so each centre is the mean of its
@@ -35,6 +35,8 @@ def kmeans_fit(points: DataFrame, k: int, seed: int = 42, point_col: str = "poin
     km = KMeans(featuresCol=VEC, k=k, seed=seed, maxIter=max_iter, tol=tol,
                 initMode="k-means||", initSteps=2, distanceMeasure="euclidean")
     model = km.fit(points.select(array_to_vector(F.col(point_col)).alias(VEC)))
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means did not converge in {max_iter} steps")
     centres = sorted({tuple(float(v) for v in c) for c in model.clusterCenters()})
     return [list(c) for c in centres]
 

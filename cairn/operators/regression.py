@@ -50,11 +50,13 @@ def _finite(v):
     return None if v is None or not math.isfinite(v) else float(v)
 
 
-def linear_fit(train: DataFrame, max_iter: int = 10):
+def linear_fit(train: DataFrame, max_iter: int = 1000):
     """Ordinary least squares with an intercept and no penalty.
 
     Returns ``[intercept, b1, ..., bp]`` in original units (non-finite as None).
-    The normal-equation solver aggregates X'X in one distributed pass.
+    The normal-equation solver aggregates X'X in one distributed pass. Where a
+    feature is a sum of others it iterates on that matrix, without reading the
+    rows again, until the error stops falling.
     """
     width = train.agg(F.max(F.size("features")).alias("p"),
                       F.max(F.when(non_finite_row(), 1).otherwise(0)).alias("bad")).first()
@@ -66,6 +68,8 @@ def linear_fit(train: DataFrame, max_iter: int = 10):
         elasticNetParam=0.0, fitIntercept=True, standardization=True, solver="normal",
     )
     model = lr.fit(with_vectors(train))
+    if model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"least squares did not converge in {max_iter} steps")
     return [_finite(model.intercept)] + [_finite(v) for v in model.coefficients.toArray()]
 
 

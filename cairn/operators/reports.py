@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.functions.columns import finite_or_null
+from cairn.functions.columns import finite_or_null, utc_date
 
 SECTIONS = ("dataset", "options", "statistics", "mlresults", "benchmark")
 
@@ -55,7 +55,9 @@ def parse_reports(reports: DataFrame) -> DataFrame:
     and 'ok' otherwise. The first two are unreadable.
     """
     body = F.col("body")
-    keys = F.map_keys(F.from_json(body, "map<string,string>", JSON_OPTIONS))
+    # Inside brackets, text after the object makes a second element or breaks the parse.
+    found = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", JSON_OPTIONS)
+    keys = F.when(F.size(found) == 1, F.map_keys(F.get(found, 0)))
     one_object = body.rlike(r"^\s*\{[\s\S]*\}\s*$")
     has_all = F.lit(True)
     for s in SECTIONS:
@@ -153,7 +155,7 @@ def merge_current(current: DataFrame | None, incoming_flat: DataFrame) -> DataFr
 
 
 def monthly_trend(flat: DataFrame) -> DataFrame:
-    month = F.trunc(F.col("written_at"), "month").alias("month")
+    month = F.trunc(utc_date(F.col("written_at")), "month").alias("month")
     return flat.groupBy(month).agg(
         F.count(F.lit(1)).alias("reports"),
         F.avg(finite_or_null(F.col("lr_r2"))).alias("mean_lr_r2"),

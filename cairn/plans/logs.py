@@ -111,6 +111,8 @@ def report_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.model_leaderboard(current_reports(spark, data_dir))
 
 
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 EXPORT_SCHEMA = ("request_id bigint, report_id bigint, written_at timestamp, "
                  + rep.REPORT_SCHEMA)
 
@@ -127,6 +129,7 @@ def export_reports(parsed: DataFrame, out_dir: str) -> DataFrame:
     docs = parsed.join(current, "report_id", "left_semi")
     documents = rep.report_documents(docs)
     documents.write.mode("overwrite").option("ignoreNullFields", "false") \
+        .option("timestampFormat", MICROSECONDS) \
         .json(f"{out_dir}/reports")
     (docs.select("request_id", F.inline("doc.benchmark"))
          .select("request_id", "cores", "time", "speedup", "efficiency")
@@ -134,6 +137,7 @@ def export_reports(parsed: DataFrame, out_dir: str) -> DataFrame:
          .write.mode("overwrite").partitionBy("request_id").option("header", "true")
          .csv(f"{out_dir}/timings"))
     back = spark.read.schema(EXPORT_SCHEMA).option("allowNonNumericNumbers", "true") \
+        .option("timestampFormat", MICROSECONDS) \
         .json(f"{out_dir}/reports")
     flat = back.select("request_id", "report_id", "written_at",
                        *[F.col(path).alias(name) for name, path in rep.FLAT_FIELDS])

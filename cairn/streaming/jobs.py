@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cairn.functions.columns import normal_block, normal_workload
+from cairn.functions.columns import normal_block, normal_workload, utc_date
 from cairn.operators import reports as rep
 from cairn.operators import timing
 from cairn.sources.store import BatchLog
@@ -27,7 +27,9 @@ def table_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFram
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet"):
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isFile():
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -111,17 +113,16 @@ def run_report_stream(spark: SparkSession, source_path: str, out_dir: str) -> Da
 # ---- survey rows -------------------------------------------------------------------------
 
 
-def daily_counts_stream(rows: DataFrame, dedupe_delay: str = "1 day") -> DataFrame:
-    """Distinct plots per (block, survey day) over a stream ordered by load time.
+def daily_counts_stream(rows: DataFrame) -> DataFrame:
+    """Distinct plots per (block, UTC survey day), in whatever order the files arrive.
 
-    Exact copies of a row carry the same load time, so duplicates are dropped
-    within a watermark on ``loaded_at``; the per-day counts themselves keep no
-    watermark, so a plot surveyed long ago still updates its day.
+    The ids seen so far stay in the state store, without a watermark: a late
+    plot is counted and a late copy dropped. On large tables set Spark's RocksDB
+    state store, which keeps them on disk.
     """
     return (rows.select(normal_block(F.col("block_code")).alias("block"),
-                        F.to_date("surveyed_at").alias("day"), "plot_id", "loaded_at")
-            .withWatermark("loaded_at", dedupe_delay)
-            .dropDuplicatesWithinWatermark(["plot_id"])
+                        utc_date(F.col("surveyed_at")).alias("day"), "plot_id")
+            .dropDuplicates(["plot_id"])
             .groupBy("block", "day").agg(F.count(F.lit(1)).alias("plots")))
 
 
