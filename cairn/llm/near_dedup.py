@@ -236,26 +236,31 @@ def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     near = session.materialise(member.join(bands, "band"), "bands")
 
     def pairs(*targets):
+        """Members of ``near`` with some others of their band."""
         partner = F.explode(F.array(*targets)).alias("b")
         return near.select(F.col("node").alias("a"), partner).where("a <> b").select(
             F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
-    likely = threshold - 0.2  # four standard deviations of a signature's estimate
-    first = session.materialise(_likely(pairs("first"), signed, likely), "pairs")
-    # Small bands are compared in full, large ones through three more members each.
+    def linked(pairs):
+        """The similar ones of ``pairs``; only texts of likely pairs are moved."""
+        likely = session.materialise(_likely(pairs, signed, threshold - 0.2), "pairs")  # four standard deviations
+        used = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        texts = nodes.join(used, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+        return session.materialise(_verified(likely, session.materialise(texts, "texts"), weights, threshold), "links")
+
+    links = linked(pairs("first"))
+    # What is still apart: small bands are compared in full, large ones through three more members each.
+    roots = components(links)
+    near = session.materialise(near.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "apart")
+    open_bands = near.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    near = near.join(open_bands.select("band"), "band", "left_semi")
     small = near.where("n <= 8").select("band", "node")
     full = small.select("band", F.col("node").alias("a")).join(small.select("band", F.col("node").alias("b")), "band")
     more = pairs("other0", "other1", "other2").unionByName(full.where("a < b").select("a", "b")).distinct()
-    more = session.materialise(_likely(more, signed, likely), "pairs")
-    used = first.unionByName(more).select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = session.materialise(nodes.join(used, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "texts")
-
-    links = session.materialise(_verified(first, texts, weights, threshold), "links")
-    roots = components(links)
     a, b = (roots.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
     apart = more.join(a, "a", "left").join(b, "b", "left").where(
         F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
-    return components(links.unionByName(_verified(apart, texts, weights, threshold)))
+    return components(links.unionByName(linked(apart)))
 
 
 def find_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
