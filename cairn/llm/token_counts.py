@@ -2,36 +2,30 @@
 
 White space always separates pieces and is dropped by the tokenizer, so a
 text's count is the sum over its words of the words' piece counts. Documents
-are read in blocks; a block keeps its distinct words and, per document, how
-often each occurs. The distinct words of all blocks are counted once each by
-the tokenizer, joined back to the blocks, and summed per document.
+are read in blocks. A block lists its distinct words and how often each
+document has them; the tokenizer counts the pieces of each word once; the two
+are joined by word number and summed per document. Blocks need nothing from
+each other, so no row is shuffled, whatever the number of documents.
 """
 
 from __future__ import annotations
 
 import itertools
 import re
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cairn import session
-from cairn.llm import planes, text
+from cairn.llm import text
 
 #: White space to Python's ``split`` but not to the tokenizer.
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
 _SPACE = re.compile("(?:(?![\x1c-\x1f])\\s)+")
 
-_BLOCK = pa.schema([("block", pa.int64()), ("words", pa.list_(pa.string())), ("doc_ids", pa.list_(pa.int64())),
-                    ("n_bytes", pa.list_(pa.int64())), ("distinct", pa.list_(pa.int64())),
-                    ("steps", pa.list_(pa.binary())), ("times", pa.list_(pa.binary()))])
-_COLUMNS = ("block long, words array<string>, doc_ids array<long>, n_bytes array<long>, "
-            "distinct array<long>, steps array<binary>, times array<binary>")
 _COUNTS = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64()),
                      ("over_limit", pa.bool_())])
 
@@ -41,51 +35,40 @@ def words_of(value: str) -> list[str]:
     return [w for w in _SPACE.split(value) if w] if _NOT_SPACE.search(value) else value.split()
 
 
-def _pack(values: np.ndarray) -> list[bytes]:
-    return [planes.encode_block(values[i:i + planes.BLOCK_IDS], level=1)
-            for i in range(0, len(values), planes.BLOCK_IDS)]
+class PieceCounter:
+    """How many pieces the tokenizer makes of words; remembers the words of recent blocks."""
 
+    def __init__(self, tokenizer_file: str, max_words: int = 500_000):
+        self._tokenizer, self._max_words = Tokenizer.from_file(tokenizer_file), max_words
+        self._known: dict[str, int] = {}
 
-def _unpack(blocks: list[bytes]) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.uint32), *map(planes.decode_block, blocks)])
+    def count(self, words: list[str]) -> np.ndarray:
+        """Pieces of each of some distinct words."""
+        new = [w for w in words if w not in self._known]
+        found = dict(zip(new, map(len, self._tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        out = np.fromiter((found[w] if w in found else self._known[w] for w in words), np.int64, len(words))
+        if len(self._known) + len(found) > self._max_words:
+            self._known = dict(zip(words, out.tolist()))
+        else:
+            self._known |= found
+        return out
 
 
-def word_blocks(rows):
-    """Blocks of documents with their distinct words and word frequencies (an Arrow map function)."""
-    number = itertools.count(TaskContext.get().partitionId() << 32)
-    for batch in rows:
-        ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
-        for a, b in text.row_groups(texts, 2 * text.SLICE_CHARS):
-            split = [words_of(t) for t in texts[a:b]]
-            flat = np.empty(sum(map(len, split)), object)
-            flat[:] = list(itertools.chain.from_iterable(split))
-            codes, words = pd.factorize(flat)
-            doc = np.repeat(np.arange(b - a, dtype=np.int64), [len(s) for s in split])
-            pairs, times = np.unique(doc * (len(words) + 1) + codes, return_counts=True)
-            doc, codes = np.divmod(pairs, len(words) + 1)
-            distinct = np.bincount(doc, minlength=b - a)
-            steps = np.diff(codes, prepend=0)
-            first = np.flatnonzero(np.diff(doc, prepend=-1))
-            steps[first] = codes[first]  # per document: its lowest word number, then the gaps
-            yield text.batch({"block": [next(number)], "words": [list(words)], "doc_ids": [ids[a:b]],
-                              "n_bytes": [[len(t.encode()) for t in texts[a:b]]], "distinct": [distinct],
-                              "steps": [_pack(steps)], "times": [_pack(times)]}, _BLOCK)
+@lru_cache(maxsize=2)
+def piece_counter(tokenizer_file: str) -> PieceCounter:
+    """One counter per Python worker, kept between tasks."""
+    return PieceCounter(tokenizer_file)
 
 
-def piece_counts(words: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``words`` (word) with the number of pieces that the tokenizer makes of each."""
-    schema = pa.schema([("word", pa.string()), ("pieces", pa.int64())])
-
-    def count(rows):
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        for batch in rows:
-            found = batch.column("word").to_pylist()
-            sizes = []
-            for a, b in text.row_groups(found):
-                sizes += [len(e) for e in tokenizer.encode_batch_fast(found[a:b], add_special_tokens=False)]
-            yield text.batch({"word": found, "pieces": sizes}, schema)
-
-    return words.select("word").mapInArrow(count, "word string, pieces long")
+def word_frequencies(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """(distinct words, and for every text and word in it: text, word number, times)."""
+    split = [words_of(t) for t in texts]
+    flat = np.empty(sum(map(len, split)), object)
+    flat[:] = list(itertools.chain.from_iterable(split))
+    codes, words = pd.factorize(flat)
+    doc = np.repeat(np.arange(len(texts), dtype=np.int64), [len(s) for s in split])
+    pairs, times = np.unique(doc * (len(words) + 1) + codes, return_counts=True)
+    return list(words), *np.divmod(pairs, len(words) + 1), times
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> DataFrame:
@@ -95,32 +78,14 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> Dat
     the tokenizer must drop white space. A null text is empty; repeated rows are
     counted each; an empty table gives no rows; other columns are ignored.
     """
-    blocks = session.materialise(text.id_and_text(docs).mapInArrow(word_blocks, _COLUMNS), "word-blocks")
-    found = blocks.select("block", F.posexplode("words").alias("at", "word"))
-    counted = piece_counts(found.select("word").distinct(), tokenizer_file)
-    sizes = (found.join(counted, "word").groupBy("block")
-             .agg(F.collect_list(F.struct(F.col("at"), F.col("pieces").cast("int").alias("pieces"))).alias("sizes"))
-             .select("block", F.col("sizes.at").alias("at"), F.col("sizes.pieces").alias("pieces")))
-
     def total(rows):
+        counter = piece_counter(tokenizer_file)
         for batch in rows:
-            for row in range(batch.num_rows):
-                get = lambda name: batch.column(name)[row].values
-                doc_ids, n_bytes = get("doc_ids"), get("n_bytes")
-                at, pieces = (np.asarray([] if get(c) is None else get(c), np.int64) for c in ("at", "pieces"))
-                size = np.zeros(len(at) + 1, np.int64)
-                size[at] = pieces
-                distinct = np.asarray(get("distinct"), np.int64)
-                steps, times = (_unpack(get(c).to_pylist()).astype(np.int64) for c in ("steps", "times"))
-                ends = np.cumsum(distinct)
-                run = np.cumsum(steps)
-                before = np.where(ends > distinct, run[ends - distinct - 1], 0) if len(run) else ends
-                codes = run - np.repeat(before, distinct)
-                sums = np.concatenate([[0], np.cumsum(size[codes] * times)])
-                tokens = sums[ends] - sums[ends - distinct]
-                yield text.batch({"doc_id": doc_ids, "n_bytes": n_bytes, "n_tokens": tokens,
-                                  "over_limit": tokens > limit}, _COUNTS)
-
-    columns = ["doc_ids", "n_bytes", "distinct", "steps", "times", "at", "pieces"]
-    return (blocks.drop("words").join(sizes, "block", "left").select(*columns)
-            .mapInArrow(total, "doc_id long, n_bytes long, n_tokens long, over_limit boolean"))
+            ids, texts = batch.column("doc_id"), batch.column("text").to_pylist()
+            for a, b in text.row_groups(texts, 2 * text.SLICE_CHARS):
+                words, doc, word, times = word_frequencies(texts[a:b])
+                tokens = np.bincount(doc, counter.count(words)[word] * times, b - a).astype(np.int64)
+                yield text.batch({"doc_id": ids[a:b], "n_bytes": [len(t.encode()) for t in texts[a:b]],
+                                  "n_tokens": tokens, "over_limit": tokens > limit}, _COUNTS)
+
+    return text.id_and_text(docs).mapInArrow(total, "doc_id long, n_bytes long, n_tokens long, over_limit boolean")
