@@ -137,7 +137,7 @@ def write(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0, bi
             if writer is None and ids:
                 out = store.open_output_stream(f"{root}/{name}")
                 writer = FileWriter(out, bits)
-            for a, b in text.row_groups(texts):
+            for a, b in text.row_groups(texts, 2 * text.SLICE_CHARS):
                 writer.add(ids[a:b], [np.frombuffer(e + end, "<u4") for e in encoder.encode(texts[a:b])])
         if writer:
             n_docs, n_tokens = writer.close()
@@ -157,7 +157,7 @@ def _with_starts(spark: SparkSession, folder: str) -> DataFrame:
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = manifest.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
-    return starts.select("file", "start").repartition(F.col("file"))
+    return starts.select("file", "start").repartition(max(1, manifest.count()), "file")  # about one task a file
 
 
 def _scan(spark: SparkSession, folder: str, schema: pa.Schema, columns: str, finish) -> DataFrame:
