@@ -12,9 +12,10 @@
 5. Linked texts form classes.
 
 Equal texts are one node from the start, so thousands of copies cost one
-comparison. In a band shared by many texts, all compare with the band's first
-text; what then is still apart is compared with further ones. No step holds a
-band, a class or the links in one task or on the driver.
+comparison. In a band all texts compare with its first one. Then every two that
+are still apart are compared, in a large band by signature, and there each text
+is verified against those that agree most with it.
+No step holds a band, a class or the links in one task or on the driver.
 """
 
 from __future__ import annotations
@@ -37,6 +38,13 @@ BANDS, ROWS = 16, 5
 SLOTS = 1 << 20
 _PART = 1 << 15
 
+#: Texts of a band that a join pairs at most; larger bands are compared in blocks of ``BLOCK`` texts.
+SMALL, BLOCK = 8, 4096
+
+#: Partners in other classes that a text of a large band's block is verified against: those whose
+#: signatures agree most.
+LIKELIEST = 8
+
 #: Weight of a shingle that every document has, relative to one that a single document has. Keeps
 #: copies alike that differ in rare words while their common text is found in many documents.
 COMMON = 0.75
@@ -181,6 +189,36 @@ def _likely(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
         agree, "a long, b long")
 
 
+def _likely_in_blocks(near: DataFrame, least: float) -> DataFrame:
+    """Each text with its ``LIKELIEST`` partners of other roots; ``near`` has band, n, node, root, samples.
+
+    The signatures of every two texts of a band are compared: it is split into
+    blocks and each two blocks meet in a task, which finds partners of its own.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        node, root = (rows.column(c).to_numpy() for c in ("node", "root"))
+        samples = np.frombuffer(b"".join(rows.column("samples").to_pylist()), np.uint32).reshape(len(node), -1).T.copy()
+        for at in range(0, len(node), 256):
+            agree = np.zeros((len(node[at:at + 256]), len(node)), np.uint8)
+            for s in samples:
+                agree += s[at:at + 256, None] == s
+            agree[(agree < least * len(samples)) | (root[at:at + 256, None] == root)] = 0
+            if len(node) > LIKELIEST:
+                others = np.argpartition(agree, -LIKELIEST, axis=1)[:, :-LIKELIEST]
+                np.put_along_axis(agree, others, 0, axis=1)
+            a, b = np.nonzero(agree)
+            a, b = node[at + a], node[b]
+            yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    met = near.select("band", "node", "root", "samples", own.alias("own"),
+                      F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    return met.groupBy("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).applyInArrow(
+        compare, "a long, b long").distinct()
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, weights, threshold: float) -> DataFrame:
     """Pairs (a, b) whose texts are similar."""
     side = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
@@ -225,42 +263,35 @@ def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     ``docs`` has doc_id and text.
     """
-    spark = docs.sparkSession
+    spark, least = docs.sparkSession, threshold - 0.2  # four standard deviations of a signature's estimate
     weights = spark.sparkContext.broadcast(slot_weights(*document_frequencies(docs)))
     nodes = docs.select(node(F.col("text")).alias("node"), F.coalesce("text", F.lit("")).alias("text"))
     signed = session.materialise(_signed(nodes, weights).dropDuplicates(["node"]), "signatures")
 
     member = signed.select("node", F.explode("bands").alias("band"))
-    others = [F.min_by("node", F.xxhash64("node", F.lit(i))).alias(f"other{i}") for i in range(3)]
-    bands = member.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("first"), *others).where("n > 1")
+    bands = member.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("first")).where("n > 1")
     near = session.materialise(member.join(bands, "band"), "bands")
 
-    def pairs(*targets):
-        """Members of ``near`` with some others of their band."""
-        partner = F.explode(F.array(*targets)).alias("b")
-        return near.select(F.col("node").alias("a"), partner).where("a <> b").select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-    def linked(pairs):
-        """The similar ones of ``pairs``; only texts of likely pairs are moved."""
-        likely = session.materialise(_likely(pairs, signed, threshold - 0.2), "pairs")  # four standard deviations
+    def linked(likely):
+        """The similar ones of ``likely`` pairs; only their texts are moved."""
+        likely = session.materialise(likely, "pairs")
         used = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         texts = nodes.join(used, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-        return session.materialise(_verified(likely, session.materialise(texts, "texts"), weights, threshold), "links")
+        return session.materialise(_verified(likely, texts, weights, threshold), "links")
 
-    links = linked(pairs("first"))
-    # What is still apart: small bands are compared in full, large ones through three more members each.
+    firsts = near.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    links = linked(_likely(firsts, signed, least))
+    # Then what is still apart: small bands in full, large ones through the likeliest partners of each text.
     roots = components(links)
-    near = session.materialise(near.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "apart")
-    open_bands = near.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    near = near.join(open_bands.select("band"), "band", "left_semi")
-    small = near.where("n <= 8").select("band", "node")
-    full = small.select("band", F.col("node").alias("a")).join(small.select("band", F.col("node").alias("b")), "band")
-    more = pairs("other0", "other1", "other2").unionByName(full.where("a < b").select("a", "b")).distinct()
-    a, b = (roots.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
-    apart = more.join(a, "a", "left").join(b, "b", "left").where(
-        F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
-    return components(links.unionByName(linked(apart)))
+    apart = near.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    ends = apart.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    apart = session.materialise(apart.join(ends.select("band"), "band", "left_semi"), "apart")
+    small = apart.where(F.col("n") <= SMALL)
+    side = lambda name: small.select("band", F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
+    few = side("a").join(side("b"), "band").where("a < b and root_a <> root_b").select("a", "b").distinct()
+    large = apart.where(F.col("n") > SMALL).join(signed.select("node", "samples"), "node")
+    likely = _likely(few, signed, least).unionByName(_likely_in_blocks(large, least)).distinct()
+    return components(links.unionByName(linked(likely)))
 
 
 def find_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
