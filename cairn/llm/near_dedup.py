@@ -13,8 +13,8 @@
 
 Equal texts are one node from the start, so thousands of copies cost one
 comparison. In a band all texts compare with its first one. Then every two that
-are still apart are compared, in a large band by signature, and there each text
-is verified against those that agree most with it.
+are still apart are compared: a large band is split into blocks, and the texts
+of each two blocks meet in one task, which verifies every likely pair.
 No step holds a band, a class or the links in one task or on the driver.
 """
 
@@ -38,12 +38,9 @@ BANDS, ROWS = 16, 5
 SLOTS = 1 << 20
 _PART = 1 << 15
 
-#: Texts of a band that a join pairs at most; larger bands are compared in blocks of ``BLOCK`` texts.
-SMALL, BLOCK = 8, 4096
-
-#: Partners in other classes that a text of a large band's block is verified against: those whose
-#: signatures agree most.
-LIKELIEST = 8
+#: Texts of a band that a join pairs at most. Larger bands are compared in blocks of about ``BLOCK`` texts
+#: or ``BLOCK_SHINGLES`` shingles, whichever is reached first.
+SMALL, BLOCK, BLOCK_SHINGLES = 8, 4096, 2_000_000
 
 #: Weight of a shingle that every document has, relative to one that a single document has. Keeps
 #: copies alike that differ in rare words while their common text is found in many documents.
@@ -138,11 +135,11 @@ def signatures(g: np.ndarray, row: np.ndarray, weight: np.ndarray) -> tuple[np.n
     return row[starts], out
 
 
-_SIGNED = pa.schema([("node", pa.int64()), ("bands", pa.list_(pa.int64())), ("samples", pa.binary())])
+_SIGNED = pa.schema([("node", pa.int64()), ("bands", pa.list_(pa.int64())), ("samples", pa.binary()), ("size", pa.int64())])
 
 
 def _signed(nodes: DataFrame, weights) -> DataFrame:
-    """``nodes`` (doc_id as node, text) with bands and samples; texts without words have none and go."""
+    """``nodes`` (doc_id as node, text) with bands, samples and number of shingles; texts without words go."""
     def sign(rows):
         for batch in rows:
             ids, texts = batch.column("node").to_pylist(), batch.column("text").to_pylist()
@@ -154,9 +151,9 @@ def _signed(nodes: DataFrame, weights) -> DataFrame:
                 for j in range(ROWS):
                     band = text.mixed(band * np.uint64(31) + wide[:, :, j])
                 yield text.batch({"node": [ids[a + i] for i in found], "bands": list(band.view(np.int64)),
-                                  "samples": [s.tobytes() for s in samples]}, _SIGNED)
+                                  "samples": [s.tobytes() for s in samples], "size": np.bincount(row)[found]}, _SIGNED)
 
-    return nodes.mapInArrow(sign, "node long, bands array<long>, samples binary")
+    return nodes.mapInArrow(sign, "node long, bands array<long>, samples binary, size long")
 
 
 def similarity(first: list[str], second: list[str], weights: np.ndarray) -> np.ndarray:
@@ -189,34 +186,108 @@ def _likely(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
         agree, "a long, b long")
 
 
-def _likely_in_blocks(near: DataFrame, least: float) -> DataFrame:
-    """Each text with its ``LIKELIEST`` partners of other roots; ``near`` has band, n, node, root, samples.
-
-    The signatures of every two texts of a band are compared: it is split into
-    blocks and each two blocks meet in a task, which finds partners of its own.
+class _Block:
+    """Two blocks of a band's texts (or one block with itself) whose pairs a task compares."""
+
+    def __init__(self, rows: pa.Table):
+        own = rows.column("own").to_numpy()
+        self.node, root = (rows.column(c).to_numpy() for c in ("node", "root"))
+        self.label = np.unique(root, return_inverse=True)[1]
+        self.left = np.flatnonzero(own == own.min())
+        self.right = np.flatnonzero(own == own.max())
+        self._place = rows.column("place")[0].as_py()
+        self._samples = np.frombuffer(b"".join(rows.column("samples").to_pylist()), np.uint32).reshape(len(own), -1).T
+
+    def likely(self, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Slices of the left texts, each with a matrix of its likely partners on the right.
+
+        A pair counts only in the first band that it shares, so no other task repeats it.
+        """
+        left, right = (np.ascontiguousarray(self._samples[:, side]) for side in (self.left, self.right))
+        for at in range(0, len(self.left), 128):
+            some = left[:, at:at + 128, None]
+            agree = np.zeros((some.shape[1], len(self.right)), np.uint8)
+            earlier = np.zeros(agree.shape, bool)
+            for band in range(BANDS):
+                whole = np.ones(agree.shape, bool) if band < self._place else None
+                for s in range(band * ROWS, band * ROWS + ROWS):
+                    same = some[s] == right[s]
+                    agree += same
+                    if whole is not None:
+                        whole &= same
+                if whole is not None:
+                    earlier |= whole
+            yield self.left[at:at + 128], (agree >= least * BANDS * ROWS) & ~earlier
+
+    def promising(self, least: float) -> np.ndarray:
+        """Whether each text has a likely partner in another class."""
+        found = np.zeros(len(self.node), bool)
+        for rows, likely in self.likely(least):
+            likely &= self.label[rows, None] != self.label[self.right]
+            found[rows] |= likely.any(axis=1)
+            found[self.right] |= likely.any(axis=0)
+        return found
+
+    def links(self, texts: list[str], weights: np.ndarray, threshold: float, least: float) -> tuple[list, list]:
+        """Similar pairs that join classes. Pairs inside a class, also one just joined, add nothing and are left out."""
+        parts = []
+        for a, b in text.row_groups(texts):
+            g, row, count = shingles(texts[a:b])
+            parts.append((g, row + a, count * weights[(g % np.uint64(SLOTS)).astype(np.int64)].astype(float)))
+        g, row, weight = (np.concatenate(p) for p in zip(*parts))
+        column = np.unique(g, return_inverse=True)[1]
+        size, total = np.bincount(row, minlength=len(texts)), np.bincount(row, weight, len(texts))
+        start, one = np.cumsum(size) - size, np.zeros(len(g))
+        first, second, label = [], [], self.label
+        for rows, likely in self.likely(least):
+            for i, partners in zip(rows, likely):
+                others = self.right[partners]
+                others = others[label[others] != label[i]]
+                if not len(others):
+                    continue
+                mine, n = slice(start[i], start[i] + size[i]), size[others]
+                ends = np.cumsum(n)
+                theirs = np.repeat(start[others] - ends + n, n) + np.arange(ends[-1])
+                one[column[mine]] = weight[mine]
+                shared = np.add.reduceat(np.minimum(one[column[theirs]], weight[theirs]), ends - n)
+                one[column[mine]] = 0
+                alike = others[shared >= (threshold - 1e-9) * (total[i] + total[others] - shared)]
+                joined, at = np.unique(label[alike], return_index=True)
+                first += [self.node[i]] * len(at)
+                second += self.node[alike[at]].tolist()
+                label[np.isin(label, joined)] = label[i]
+        return first, second
+
+
+def _linked_in_blocks(near: DataFrame, nodes: DataFrame, weights, threshold: float, least: float) -> DataFrame:
+    """Links (a, b) between texts of large bands that are in different classes.
+
+    ``near`` has band, place, blocks, node, root and samples. First signatures
+    alone meet; then the texts that have a likely partner follow, once per task.
     """
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    columns = ["band", "low", "high", "own", "place", "node", "root", "samples"]
+    types = "band long, low int, high int, own int, place int, node long, root long, samples binary"
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        yield from rows.filter(pa.array(_Block(rows).promising(least))).select(columns).to_batches()
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
-        node, root = (rows.column(c).to_numpy() for c in ("node", "root"))
-        samples = np.frombuffer(b"".join(rows.column("samples").to_pylist()), np.uint32).reshape(len(node), -1).T.copy()
-        for at in range(0, len(node), 256):
-            agree = np.zeros((len(node[at:at + 256]), len(node)), np.uint8)
-            for s in samples:
-                agree += s[at:at + 256, None] == s
-            agree[(agree < least * len(samples)) | (root[at:at + 256, None] == root)] = 0
-            if len(node) > LIKELIEST:
-                others = np.argpartition(agree, -LIKELIEST, axis=1)[:, :-LIKELIEST]
-                np.put_along_axis(agree, others, 0, axis=1)
-            a, b = np.nonzero(agree)
-            a, b = node[at + a], node[b]
-            yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    met = near.select("band", "node", "root", "samples", own.alias("own"),
-                      F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    return met.groupBy("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).applyInArrow(
-        compare, "a long, b long").distinct()
+        a, b = _Block(rows).links(rows.column("text").to_pylist(), weights.value, threshold, least)
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    met = (near.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+           .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).select(columns))
+    task = ["band", "low", "high"]
+    found = session.materialise(met.groupBy(task).applyInArrow(pick, types), "promising")
+    return found.join(_texts(nodes, found.select("node")), "node").groupBy(task).applyInArrow(link, "a long, b long")
+
+
+def _texts(nodes: DataFrame, used: DataFrame) -> DataFrame:
+    """node and text of the nodes in ``used``, once each."""
+    return nodes.join(used.distinct(), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, weights, threshold: float) -> DataFrame:
@@ -235,17 +306,21 @@ def _verified(pairs: DataFrame, texts: DataFrame, weights, threshold: float) ->
 
 
 def components(links: DataFrame) -> DataFrame:
-    """(node, root) of every node in ``links`` (a, b): nodes that are linked, however far, share a root.
+    """(node, root) of every node in ``links`` (a, b): nodes that are linked, however far, share their least node as root.
 
-    Every round moves each node to its least neighbour and merges the links of
-    nodes that met, until none are left.
+    Every round moves each node to its first neighbour, in an order drawn anew
+    for the round, and merges the links of nodes that met, until none are left.
+    Random orders shorten even long chains by a constant factor a round.
     """
     links = session.materialise(links.where("a <> b").distinct(), "links")
-    roots = None
+    roots, turn = None, 0
     while not links.isEmpty():
+        turn += 1
         both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        moves = session.materialise(both.groupBy("a").agg(F.min("b").alias("to"))
-                                    .select(F.col("a").alias("node"), F.least("a", "to").alias("root")), "moves")
+        order = lambda c: F.struct(F.xxhash64(c, F.lit(turn)), F.col(c).alias("node"))
+        moves = session.materialise(
+            both.groupBy("a").agg(F.min(order("b")).alias("to"))
+            .select(F.col("a").alias("node"), F.least(order("a"), "to")["node"].alias("root")), "moves")
         if roots is None:
             roots = moves
         else:
@@ -255,7 +330,10 @@ def components(links: DataFrame) -> DataFrame:
         a, b = (moves.select(F.col("node").alias(c), F.col("root").alias(f"{c}2")) for c in "ab")
         links = session.materialise(links.join(a, "a").join(b, "b").select(F.col("a2").alias("a"), F.col("b2").alias("b"))
                                     .where("a <> b").distinct(), "links")
-    return links.select(F.col("a").alias("node"), F.col("b").alias("root")) if roots is None else roots
+    if roots is None:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    least = roots.groupBy("root").agg(F.min("node").alias("least"))
+    return roots.join(least, "root").select("node", F.col("least").alias("root"))
 
 
 def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -268,20 +346,20 @@ def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     nodes = docs.select(node(F.col("text")).alias("node"), F.coalesce("text", F.lit("")).alias("text"))
     signed = session.materialise(_signed(nodes, weights).dropDuplicates(["node"]), "signatures")
 
-    member = signed.select("node", F.explode("bands").alias("band"))
-    bands = member.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("first")).where("n > 1")
-    near = session.materialise(member.join(bands, "band"), "bands")
+    member = signed.select("node", "size", F.posexplode("bands").alias("place", "band"))
+    bands = member.groupBy("band").agg(F.count("*").alias("n"), F.sum("size").alias("size"), F.min("node").alias("first"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("size") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+    near = session.materialise(member.drop("size").join(bands.where("n > 1").select("band", "n", "first", blocks), "band"), "bands")
 
     def linked(likely):
         """The similar ones of ``likely`` pairs; only their texts are moved."""
         likely = session.materialise(likely, "pairs")
-        used = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        texts = nodes.join(used, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+        texts = _texts(nodes, likely.select(F.explode(F.array("a", "b")).alias("node")))
         return session.materialise(_verified(likely, texts, weights, threshold), "links")
 
     firsts = near.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     links = linked(_likely(firsts, signed, least))
-    # Then what is still apart: small bands in full, large ones through the likeliest partners of each text.
+    # Then what is still apart: small bands by a join, large ones in blocks.
     roots = components(links)
     apart = near.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     ends = apart.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
@@ -290,8 +368,8 @@ def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     side = lambda name: small.select("band", F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
     few = side("a").join(side("b"), "band").where("a < b and root_a <> root_b").select("a", "b").distinct()
     large = apart.where(F.col("n") > SMALL).join(signed.select("node", "samples"), "node")
-    likely = _likely(few, signed, least).unionByName(_likely_in_blocks(large, least)).distinct()
-    return components(links.unionByName(linked(likely)))
+    return components(links.unionByName(linked(_likely(few, signed, least)))
+                      .unionByName(_linked_in_blocks(large, nodes, weights, threshold, least)))
 
 
 def find_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -52,3 +52,18 @@ def test_components_follow_long_chains(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, 101), (101, 102), (200, 200)]
     roots = {r["node"]: r["root"] for r in near_dedup.components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert {roots[i] for i in range(51)} == {0} and {roots[i] for i in (100, 101, 102)} == {100}
+
+
+def test_large_bands_are_compared_in_full(make_docs, monkeypatch):
+    """Texts that share most of their words with all others, and more with one: only those pairs are near copies."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 30)
+    pick = random.Random(3)
+    common = [f"c{i}" for i in range(150)]
+    texts = []
+    for i in range(60):
+        own = [f"t{i}x{j}" for j in range(45)]
+        texts.append(" ".join(common + own))
+        own[pick.randrange(45)] = "changed"
+        texts.append(" ".join(common + own))
+    of = {r["doc_id"]: r["class_id"] for r in near_dedup.find_duplicates(make_docs(list(enumerate(texts)))).collect()}
+    assert of == {i: i - i % 2 for i in range(len(texts))}
