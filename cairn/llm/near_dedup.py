@@ -46,6 +46,9 @@ SMALL, BLOCK, BLOCK_SHINGLES = 8, 4096, 2_000_000
 #: copies alike that differ in rare words while their common text is found in many documents.
 COMMON = 0.75
 
+#: Steps in which weights are rounded between ``COMMON`` and 1.
+LEVELS = 8
+
 
 def node(value: Column) -> Column:
     """A text's identity: equal texts are one node. Null counts as empty."""
@@ -94,58 +97,87 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     return total, max([r["n"] for r in sums], default=0)
 
 
-def slot_weights(frequencies: np.ndarray, n_docs: int) -> np.ndarray:
-    """Inverse document frequency per slot, from ``COMMON`` (in every document) to 1 (in one).
+def slot_levels(frequencies: np.ndarray, n_docs: int) -> np.ndarray:
+    """Inverse document frequency per slot, from 0 (in every document) to ``LEVELS`` (in one).
 
     Rare shingles share slots; the median slot is their usual load and is taken off.
     """
     count = np.maximum(1.0, frequencies.astype(float) - float(np.median(frequencies)))
     rare = np.log(np.maximum(n_docs / count, 1.0)) / max(np.log(max(n_docs, 2)), 1e-9)
-    return (COMMON + (1 - COMMON) * np.minimum(rare, 1.0)).astype(np.float32)
+    return np.rint(LEVELS * np.minimum(rare, 1.0)).astype(np.uint8)
+
+
+def _level_weight(level: np.ndarray) -> np.ndarray:
+    """The weight of a shingle of each level, from ``COMMON`` to 1."""
+    return COMMON + (1 - COMMON) / LEVELS * level
+
+
+def _levels_of(g: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    return levels[(g % np.uint64(SLOTS)).astype(np.int64)]
 
 
 @lru_cache(maxsize=1)
-def _variates():
-    """Random numbers of the sampling scheme: r and ln c from Gamma(2, 1), beta uniform."""
+def _variates() -> tuple[np.ndarray, ...]:
+    """Random numbers of the sampling scheme: r and ln c from Gamma(2, 1), beta uniform; odd multipliers."""
     random = np.random.default_rng(20_011)
     r, c = random.gamma(2, 1, (2, 1 << 16))
-    return (r.astype(np.float32), (1 / r).astype(np.float32), random.random(1 << 16, np.float32),
-            np.log(c).astype(np.float32), (random.integers(1 << 62, size=(BANDS * ROWS, 2), dtype=np.uint64) << np.uint64(1)) | np.uint64(1))
+    return (r.astype(np.float32), random.random(1 << 16, np.float32), np.log(c).astype(np.float32),
+            random.integers(1 << 63, size=BANDS * ROWS, dtype=np.uint64) << np.uint64(1) | np.uint64(1))
+
+
+def _drawn(at: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """For variates ``at`` and weights w: ln a in the upper half of a 64-bit value, a hash of t in the lower.
+
+    t = floor(ln w / r + beta) and ln a = ln c - r (t - beta + 1), kept positive so that it sorts as an integer.
+    """
+    r, beta, ln_c, _ = _variates()
+    r, beta = r[at], beta[at]
+    t = np.floor(np.log(weight).astype(np.float32) / r + beta)
+    value = ln_c[at] - r * (t - beta + np.float32(1)) + np.float32(512)
+    return value.view(np.uint32).astype(np.uint64) << np.uint64(32) | text.mixed(t.astype(np.int64).view(np.uint64)) >> np.uint64(32)
+
+
+@lru_cache(maxsize=1)
+def _drawn_once() -> np.ndarray:
+    """``_drawn`` for shingles that occur once, by level of weight and variate."""
+    return np.concatenate([_drawn(np.arange(1 << 16), np.full(1 << 16, w)) for w in _level_weight(np.arange(LEVELS + 1))])
 
 
-def signatures(g: np.ndarray, row: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def signatures(g: np.ndarray, row: np.ndarray, count: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(rows, samples): for every row that has shingles its ``BANDS * ROWS`` weighted samples.
 
-    A sample is the shingle with the least ln a = ln c - r (t - beta + 1), where
-    t = floor(ln w / r + beta), together with t. The least value stands in the
-    upper half of a 64-bit key and a hash of shingle and t in the lower, so one
-    minimum finds both.
+    A sample is the shingle with the least ln a, together with its t. One
+    minimum over values with ln a in front finds both.
     """
-    r, inverse, beta, ln_c, odd = _variates()
     starts = np.flatnonzero(np.diff(row, prepend=-1))
-    ln_w = np.log(weight).astype(np.float32)
-    out = np.empty((len(starts), len(odd)), np.uint32)
-    for k, (a, b) in enumerate(odd):
-        at = ((g * a) >> np.uint64(48)).astype(np.int64)
-        t = np.floor(ln_w * inverse[at] + beta[at])
-        value = ln_c[at] - r[at] * (t - beta[at] + np.float32(1)) + np.float32(512)  # positive floats sort as integers
-        identity = ((g + t.astype(np.int64).astype(np.uint64)) * b) >> np.uint64(32)
-        key = (value.view(np.uint32).astype(np.uint64) << np.uint64(32)) | identity
-        out[:, k] = np.minimum.reduceat(key, starts).astype(np.uint32) if len(starts) else 0
+    out = np.empty((len(starts), BANDS * ROWS), np.uint32)
+    once, first = _drawn_once(), level.astype(np.uint64) << np.uint64(16)
+    more = np.flatnonzero(count > 1)
+    weight = count[more] * _level_weight(level[more])
+    for k, odd in enumerate(_variates()[-1]):
+        if not len(starts):
+            break
+        h = g * odd
+        at = h >> np.uint64(48)
+        drawn = once[(at | first).view(np.int64)]
+        drawn[more] = _drawn(at[more].view(np.int64), weight)
+        h <<= np.uint64(16)
+        h >>= np.uint64(32)
+        out[:, k] = np.minimum.reduceat(drawn ^ h, starts).astype(np.uint32)
     return row[starts], out
 
 
 _SIGNED = pa.schema([("node", pa.int64()), ("bands", pa.list_(pa.int64())), ("samples", pa.binary()), ("size", pa.int64())])
 
 
-def _signed(nodes: DataFrame, weights) -> DataFrame:
+def _signed(nodes: DataFrame, levels) -> DataFrame:
     """``nodes`` (doc_id as node, text) with bands, samples and number of shingles; texts without words go."""
     def sign(rows):
         for batch in rows:
             ids, texts = batch.column("node").to_pylist(), batch.column("text").to_pylist()
             for a, b in text.row_groups(texts, text.SLICE_CHARS // 2):
                 g, row, count = shingles(texts[a:b])
-                found, samples = signatures(g, row, count * weights.value[(g % np.uint64(SLOTS)).astype(np.int64)])
+                found, samples = signatures(g, row, count, _levels_of(g, levels.value))
                 wide = samples.astype(np.uint64).reshape(-1, BANDS, ROWS)
                 band = np.zeros(wide.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
                 for j in range(ROWS):
@@ -156,13 +188,13 @@ def _signed(nodes: DataFrame, weights) -> DataFrame:
     return nodes.mapInArrow(sign, "node long, bands array<long>, samples binary, size long")
 
 
-def similarity(first: list[str], second: list[str], weights: np.ndarray) -> np.ndarray:
+def similarity(first: list[str], second: list[str], levels: np.ndarray) -> np.ndarray:
     """Weighted Jaccard similarity of each pair of texts, from all their shingles."""
     sides = []
     for texts in (first, second):
         g, row, count = shingles(texts)
         sides.append((text.mixed(g ^ text.mixed(row.astype(np.uint64))), row,
-                      count * weights[(g % np.uint64(SLOTS)).astype(np.int64)].astype(float)))
+                      count * _level_weight(_levels_of(g, levels))))
     (ka, ra, wa), (kb, rb, wb) = sides
     _, ia, ib = np.intersect1d(ka, kb, assume_unique=True, return_indices=True)
     n = len(first)
@@ -228,12 +260,12 @@ class _Block:
             found[self.right] |= likely.any(axis=0)
         return found
 
-    def links(self, texts: list[str], weights: np.ndarray, threshold: float, least: float) -> tuple[list, list]:
+    def links(self, texts: list[str], levels: np.ndarray, threshold: float, least: float) -> tuple[list, list]:
         """Similar pairs that join classes. Pairs inside a class, also one just joined, add nothing and are left out."""
         parts = []
         for a, b in text.row_groups(texts):
             g, row, count = shingles(texts[a:b])
-            parts.append((g, row + a, count * weights[(g % np.uint64(SLOTS)).astype(np.int64)].astype(float)))
+            parts.append((g, row + a, count * _level_weight(_levels_of(g, levels))))
         g, row, weight = (np.concatenate(p) for p in zip(*parts))
         column = np.unique(g, return_inverse=True)[1]
         size, total = np.bincount(row, minlength=len(texts)), np.bincount(row, weight, len(texts))
@@ -259,7 +291,7 @@ class _Block:
         return first, second
 
 
-def _linked_in_blocks(near: DataFrame, nodes: DataFrame, weights, threshold: float, least: float) -> DataFrame:
+def _linked_in_blocks(near: DataFrame, nodes: DataFrame, levels, threshold: float, least: float) -> DataFrame:
     """Links (a, b) between texts of large bands that are in different classes.
 
     ``near`` has band, place, blocks, node, root and samples. First signatures
@@ -274,7 +306,7 @@ def _linked_in_blocks(near: DataFrame, nodes: DataFrame, weights, threshold: flo
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
-        a, b = _Block(rows).links(rows.column("text").to_pylist(), weights.value, threshold, least)
+        a, b = _Block(rows).links(rows.column("text").to_pylist(), levels.value, threshold, least)
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -290,7 +322,7 @@ def _texts(nodes: DataFrame, used: DataFrame) -> DataFrame:
     return nodes.join(used.distinct(), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, weights, threshold: float) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, levels, threshold: float) -> DataFrame:
     """Pairs (a, b) whose texts are similar."""
     side = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
 
@@ -298,7 +330,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, weights, threshold: float) ->
         for batch in rows:
             first, second = batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()
             for a, b in text.row_groups(first):
-                alike = similarity(first[a:b], second[a:b], weights.value) >= threshold - 1e-9
+                alike = similarity(first[a:b], second[a:b], levels.value) >= threshold - 1e-9
                 yield batch.select(["a", "b"]).slice(a, b - a).filter(pa.array(alike))
 
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(
@@ -342,9 +374,9 @@ def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     ``docs`` has doc_id and text.
     """
     spark, least = docs.sparkSession, threshold - 0.2  # four standard deviations of a signature's estimate
-    weights = spark.sparkContext.broadcast(slot_weights(*document_frequencies(docs)))
+    levels = spark.sparkContext.broadcast(slot_levels(*document_frequencies(docs)))
     nodes = docs.select(node(F.col("text")).alias("node"), F.coalesce("text", F.lit("")).alias("text"))
-    signed = session.materialise(_signed(nodes, weights).dropDuplicates(["node"]), "signatures")
+    signed = session.materialise(_signed(nodes, levels).dropDuplicates(["node"]), "signatures")
 
     member = signed.select("node", "size", F.posexplode("bands").alias("place", "band"))
     bands = member.groupBy("band").agg(F.count("*").alias("n"), F.sum("size").alias("size"), F.min("node").alias("first"))
@@ -355,7 +387,7 @@ def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         """The similar ones of ``likely`` pairs; only their texts are moved."""
         likely = session.materialise(likely, "pairs")
         texts = _texts(nodes, likely.select(F.explode(F.array("a", "b")).alias("node")))
-        return session.materialise(_verified(likely, texts, weights, threshold), "links")
+        return session.materialise(_verified(likely, texts, levels, threshold), "links")
 
     firsts = near.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     links = linked(_likely(firsts, signed, least))
@@ -369,7 +401,7 @@ def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     few = side("a").join(side("b"), "band").where("a < b and root_a <> root_b").select("a", "b").distinct()
     large = apart.where(F.col("n") > SMALL).join(signed.select("node", "samples"), "node")
     return components(links.unionByName(linked(_likely(few, signed, least)))
-                      .unionByName(_linked_in_blocks(large, nodes, weights, threshold, least)))
+                      .unionByName(_linked_in_blocks(large, nodes, levels, threshold, least)))
 
 
 def find_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
