@@ -8,7 +8,7 @@ NaN and ±Infinity tokens allowed, so fields are found by name in any order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.columns import finite_or_null, utc_date
@@ -154,6 +154,58 @@ def merge_current(current: DataFrame | None, incoming_flat: DataFrame) -> DataFr
     return current_reports(current.select(*CURRENT_COLUMNS).unionByName(inc))
 
 
+REVISION_COLUMNS = ["report_id", "request_id", "written_at", "lr_r2", "rf_r2"]
+
+
+def merge_revisions(stored: DataFrame | None, incoming_flat: DataFrame) -> DataFrame:
+    """Readable reports of known requests, each once, whatever the order or overlap of the batches."""
+    incoming = incoming_flat.where(F.col("request_id").isNotNull()).select(*REVISION_COLUMNS)
+    both = incoming if stored is None else stored.select(*REVISION_COLUMNS).unionByName(incoming)
+    return both.dropDuplicates(["report_id"])
+
+
+def revision_history(revisions: DataFrame) -> DataFrame:
+    """Each report as a dated revision of its request, with the change of both test R² since the one before.
+
+    Numbers, validity and changes follow from the merged reports, so a report
+    that arrives late also corrects its neighbours. A change is NULL for the first revision
+    and where a value is missing or not finite.
+    """
+    order = Window.partitionBy("request_id").orderBy("written_at", "report_id")
+    change = lambda name: finite_or_null(F.col(name)) - F.lag(finite_or_null(F.col(name))).over(order)
+    return revisions.select(
+        "report_id", "request_id", F.row_number().over(order).alias("revision"),
+        F.col("written_at").alias("valid_from"), F.lead("written_at").over(order).alias("valid_to"),
+        change("lr_r2").alias("lr_r2_change"), change("rf_r2").alias("rf_r2_change"))
+
+
+def timing_drift(parsed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per request and workload, mean fit time in the current report against the mean of the log's lines.
+
+    ``lines`` are valid log lines. A model's lines compare with the time in its
+    section, ``fit_all`` lines with the first timing entry of the same core
+    count; lines whose report has no finite time for them are left out. Lines
+    are summed per core count before they meet the reports, so a request with
+    very many lines is combined map-side.
+    """
+    doc = F.struct("report_id", F.col("doc.mlresults").alias("models"), F.col("doc.benchmark").alias("entries"))
+    current = (readable(parsed).where(F.col("request_id").isNotNull())
+               .groupBy("request_id").agg(F.max_by(doc, F.struct("written_at", "report_id")).alias("r")))
+    logged = lines.groupBy("request_id", "workload", "cores").agg(F.count("*").alias("n"), F.sum("seconds").alias("seconds"))
+    workload = F.col("workload")
+    same_cores = F.get(F.filter("r.entries", lambda e: e["cores"] == F.col("cores")), 0)["time"]
+    time = (F.when(workload == "linear_regression", F.col("r.models.linearregression.time"))
+            .when(workload == "kmeans", F.col("r.models.kmeans.time"))
+            .when(workload == "random_forest", F.col("r.models.randomforest.time"))
+            .when(workload == "fit_all", same_cores))
+    pairs = logged.join(current, "request_id").select(
+        "request_id", "workload", "n", "seconds", F.col("r.report_id").alias("report_id"), finite_or_null(time).alias("time"))
+    means = pairs.where("time IS NOT NULL").groupBy("request_id", "workload", "report_id").agg(
+        F.sum("n").alias("lines"), (F.sum(F.col("time") * F.col("n")) / F.sum("n")).alias("reported"),
+        (F.sum("seconds") / F.sum("n")).alias("logged"))
+    return means.withColumn("drift", F.col("reported") - F.col("logged"))
+
+
 def monthly_trend(flat: DataFrame) -> DataFrame:
     month = F.trunc(utc_date(F.col("written_at")), "month").alias("month")
     return flat.groupBy(month).agg(

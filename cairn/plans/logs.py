@@ -10,6 +10,7 @@ from cairn.operators import requests as req
 from cairn.operators import timing
 from cairn.session import run_folder
 from cairn.sources import tables
+from cairn.sources.store import BatchLog
 
 # ---- timing log -------------------------------------------------------------------
 
@@ -79,23 +80,37 @@ def report_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.monthly_trend(rep.flatten(_parsed(spark, data_dir)))
 
 
+def _merge_batch(spark: SparkSession, flat: DataFrame, table_dir: str, batch: int, merge) -> DataFrame:
+    """Store ``merge(stored table or None, flat)`` at ``table_dir`` as version ``batch`` and read it back."""
+    log = BatchLog(spark, table_dir)
+    done = log.committed()
+    stored = spark.read.parquet(f"{log.data_path}/batch={done[-1][0]}") if done else None
+    log.write(batch, merge(stored, flat))
+    return spark.read.parquet(f"{log.data_path}/batch={batch}")
+
+
 def upsert_reports(spark: SparkSession, flat: DataFrame, table_dir: str, batch: int) -> DataFrame:
     """Merge reports into the current-report table at ``table_dir`` as version ``batch``.
 
     The stored table is replaced by a new version; an incoming report replaces
     the stored one for its request only when it is newer.
     """
-    from cairn.sources.store import BatchLog
+    return _merge_batch(spark, flat, table_dir, batch, rep.merge_current)
 
-    log = BatchLog(spark, table_dir)
-    done = log.committed()
-    current = None
-    if done:
-        last = done[-1][0]
-        current = spark.read.parquet(f"{log.data_path}/batch={last}")
-    merged = rep.merge_current(current, flat)
-    log.write(batch, merged)
-    return spark.read.parquet(f"{log.data_path}/batch={batch}")
+
+def merge_report_revisions(spark: SparkSession, flat: DataFrame, table_dir: str, batch: int) -> DataFrame:
+    """Merge reports into the stored revisions at ``table_dir`` as version ``batch``; returns the whole history."""
+    return rep.revision_history(_merge_batch(spark, flat, table_dir, batch, rep.merge_revisions))
+
+
+def report_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "report_revision_history")
+    return merge_report_revisions(spark, rep.flatten(_parsed(spark, data_dir)), f"{out}/revisions", 0)
+
+
+def report_timing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = timing.timing_log_validation(tables.timing_runs(spark, data_dir)).where("valid")
+    return rep.timing_drift(_parsed(spark, data_dir), lines)
 
 
 def report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,6 +174,11 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.run_requests(spark, data_dir), out)
 
 
+def request_run_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = tables.run_requests(spark, data_dir)
+    return req.run_sharing(req.validate(requests, tables.dataset_uploads(spark, data_dir)), requests)
+
+
 def request_report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return req.report_coverage(tables.run_requests(spark, data_dir),
                                rep.flatten(_parsed(spark, data_dir)),
