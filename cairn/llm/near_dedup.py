@@ -340,16 +340,18 @@ def _verified(pairs: DataFrame, texts: DataFrame, levels, threshold: float) -> D
 def components(links: DataFrame) -> DataFrame:
     """(node, root) of every node in ``links`` (a, b): nodes that are linked, however far, share their least node as root.
 
-    Every round moves each node to its first neighbour, in an order drawn anew
-    for the round, and merges the links of nodes that met, until none are left.
-    Random orders shorten even long chains by a constant factor a round.
+    Every round moves each node to its least neighbour and merges the links of
+    nodes that met, until none are left. That closes a star around its least node at once,
+    but an ascending chain by one link a round. So from the fifth round on, every
+    other one ranks nodes at random, which shortens any chain by a constant factor.
     """
     links = session.materialise(links.where("a <> b").distinct(), "links")
     roots, turn = None, 0
     while not links.isEmpty():
         turn += 1
         both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        order = lambda c: F.struct(F.xxhash64(c, F.lit(turn)), F.col(c).alias("node"))
+        rank = (lambda c: F.xxhash64(c, F.lit(turn))) if turn > 4 and turn % 2 else (lambda c: F.lit(0))
+        order = lambda c: F.struct(rank(c).alias("rank"), F.col(c).alias("node"))
         moves = session.materialise(
             both.groupBy("a").agg(F.min(order("b")).alias("to"))
             .select(F.col("a").alias("node"), F.least(order("a"), "to")["node"].alias("root")), "moves")
