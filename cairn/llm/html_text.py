@@ -2,8 +2,9 @@
 
 Every element gets the number of characters per tag in its subtree, lowered
 where many of them are link text. The element whose children's densities add
-up to the most holds the article. From there the choice grows towards the body
-while the enclosing element is clearly denser than the body as a whole.
+up to the most lies in the article. Other parts belong to it when they are at
+least as dense as the thinnest element around that one, and so do the headings
+and short blocks between them.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ _BLOCK = {"address", "article", "aside", "blockquote", "body", "center", "dd", "
           "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup",
           "hr", "html", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td",
           "tfoot", "th", "thead", "tr", "ul"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: An opening tag ends these open elements, unless one of the second set encloses it more closely.
 _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
          "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -96,6 +98,9 @@ class _Page:
                     self._start(tag, attributes)
         while self._open:
             self.ends[self._open.pop()] = len(self.tags)
+        self.linked = [False] * len(self.tags)
+        for i in range(1, len(self.tags)):
+            self.linked[i] = self.linked[self.parents[i]] or self.tags[i] == "a"
 
     def _text(self, value: str) -> None:
         if value:
@@ -147,21 +152,18 @@ def _densities(page: _Page) -> list[float]:
     """Characters per tag of every element's subtree, adjusted for link text."""
     n = len(page.tags)
     chars, link_chars, tags, link_tags = [0] * n, [0] * n, [0] * n, [0] * n
-    in_link = [False] * n
-    for i in range(1, n):
-        in_link[i] = in_link[page.parents[i]] or page.tags[i] == "a"
     for i, _, value in page.texts:
         if not page.noise[i]:
             size = len("".join(value.split()))
             chars[i] += size
-            link_chars[i] += size * in_link[i]
+            link_chars[i] += size * page.linked[i]
     for i in range(n - 1, 0, -1):
         up = page.parents[i]
         if not page.noise[i]:
             chars[up] += chars[i]
             link_chars[up] += link_chars[i]
             tags[up] += tags[i] + 1
-            link_tags[up] += link_tags[i] + in_link[i]
+            link_tags[up] += link_tags[i] + page.linked[i]
     share = link_chars[0] / max(chars[0], 1)
     out = []
     for c, lc, t, lt in zip(chars, link_chars, tags, link_tags):
@@ -172,8 +174,8 @@ def _densities(page: _Page) -> list[float]:
     return out
 
 
-def main_element(page: _Page, margin: float = 1.2) -> int:
-    """The element that holds the article."""
+def _article_blocks(page: _Page) -> set[int]:
+    """The blocks of text that make up the article."""
     density, n = _densities(page), len(page.tags)
     sums = [0.0] * n
     for i in range(1, n):
@@ -185,22 +187,53 @@ def main_element(page: _Page, margin: float = 1.2) -> int:
     while at and at != body:
         path.append(at)
         at = page.parents[at]
-    for i in reversed(path):
-        if page.tags[i] in ("article", "main"):
-            return i
-    for i in reversed(path):
-        if density[i] >= margin * density[body]:
-            return i
-    return best
+    root = next((i for i in reversed(path) if page.tags[i] in ("article", "main")), None)
+    if root is None and not path:
+        root = best
+    if root is not None:
+        return {block for i, block, _ in page.texts if root <= i < page.ends[root] and not page.noise[i]}
+
+    least, around = min(density[i] for i in (*path, body)), {0, body, *path[1:]}
+    dense, holders, nearest = [False] * n, {page.parents[best]}, [0] * n  # nearest: the block element around each
+    for i in range(1, n):
+        nearest[i] = i if page.tags[i] in _BLOCK else nearest[page.parents[i]]
+        dense[i] = dense[page.parents[i]] or i == best
+        if not dense[i] and i not in around and not page.noise[i] and page.tags[i] in _BLOCK and density[i] >= max(least, 1):
+            dense[i] = True
+            holders.add(page.parents[i])
+    # Per block in page order: letters, letters in links, and whether it is dense, a heading, or a paragraph beside dense parts.
+    found: dict[int, list] = {}
+    for i, block, value in page.texts:
+        size = len("".join(value.split()))
+        if size:
+            one = found.setdefault(block, [0, 0, False, False, False])
+            if not page.noise[i]:
+                one[0] += size
+                one[1] += size * page.linked[i]
+                one[2] |= dense[i]
+                one[3] |= page.tags[nearest[i]] in _HEADINGS
+                one[4] |= page.tags[nearest[i]] == "p" and page.parents[nearest[i]] in holders
+    order = list(found)
+    plain = [2 * found[b][1] < found[b][0] for b in order]
+    kept = [k for k, b in enumerate(order) if found[b][2]]
+    if not kept:
+        return set(order)
+    first, last = kept[0], kept[-1]
+    for k in range(first - 1, -1, -1):  # the headline, with what stands between it and the text
+        if not plain[k]:
+            break
+        if found[order[k]][3]:
+            first = k
+    return {b for k, b in enumerate(order) if found[b][2] or plain[k] and (first <= k <= last or found[b][4])}
 
 
 def main_text(source: str) -> str:
     """The article of one page: blocks in page order, an empty line between them."""
     page = _Page(source)
-    root = main_element(page)
+    chosen = _article_blocks(page)
     blocks: dict[int, list[str]] = {}
     for i, block, value in page.texts:
-        if root <= i < page.ends[root] and not page.noise[i]:
+        if block in chosen and not page.noise[i]:
             blocks.setdefault(block, []).append(value)
     found = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n\n".join(b for b in found if b)

@@ -17,6 +17,17 @@ def test_article_without_its_surroundings():
         "Title é & more", "First paragraph of the article, long enough to count.", "Second linked one.", "one", "two"]
 
 
+def test_every_section_without_an_article_element():
+    long = [f"Paragraph {i} " + "of running text " * 18 for i in range(5)]
+    parts = ["<section>" + "".join(f"<p>{x}</p>" for x in xs) + "</section>" for xs in (long[:3], long[3:])]
+    menu = "<div><ul>" + "<li><a href=x>Some other page</a></li>" * 9 + "</ul></div>"
+    expected = ["Headline", *[x.strip() for x in long[:3]], "Part two", *[x.strip() for x in long[3:]]]
+    for page in (f"<body><nav>Menu</nav><div><h1>Headline</h1>{parts[0]}<h2>Part two</h2>{parts[1]}</div></body>",
+                 f"<body>{menu}<div><div><h1>Headline</h1></div>{parts[0]}{menu}<h2>Part two</h2><div>{parts[1]}</div></div>{menu}</body>"):
+        assert html_text.main_text(page).split("\n\n") == expected
+    assert html_text.main_text(f"<body><div><h1>Headline</h1>{parts[0]}{parts[1]}<p>The end.</p></div></body>").endswith("The end.")
+
+
 def test_broken_and_odd_pages(spark):
     made = {1: None, 2: "", 3: "plain & simple < text", 4: "<p>a<br>b</p><p><b>c", 5: "<script>x", 6: "<div>" * 3000 + "deep",
             7: "<article><p>" + "long " * 50000 + "</article><p class=ad>buy"}
