@@ -45,7 +45,10 @@ _NOISE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising"
                 "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pager",
                 "pagination", "popup", "promo", "related", "reply", "replies", "search", "share", "sharing", "sidebar",
                 "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: What follows these in a class name is a property of the element, not what it is.
 _STATE_WORDS = {"has", "is", "no", "with", "without"}
+#: Letters that make a block running text.
+_PARAGRAPH = 80
 
 
 def _is_noise(tag: str, attributes: str, in_article: bool) -> bool:
@@ -63,7 +66,8 @@ def _is_noise(tag: str, attributes: str, in_article: bool) -> bool:
             continue
         for one in value.split():
             words = re.split(r"[^a-z]+", one)
-            if words[0] not in _STATE_WORDS and _NOISE_WORDS.intersection(words) and not (in_article and "header" in words):
+            named = next((k for k, word in enumerate(words) if word in _STATE_WORDS), len(words))  # page-with-sidebar is a page
+            if _NOISE_WORDS.intersection(words[:named]) and not (in_article and "header" in words):
                 return True
     return False
 
@@ -101,6 +105,44 @@ class _Page:
         self.linked = [False] * len(self.tags)
         for i in range(1, len(self.tags)):
             self.linked[i] = self.linked[self.parents[i]] or self.tags[i] == "a"
+        self._spread_noise()
+
+    def _spread_noise(self) -> None:
+        """All below an element marked as noise is noise, unless the element is a wrapper around the article.
+
+        The article is the text under the fewest marks: comments inside a
+        page-wide form have the form's mark and their own.
+        """
+        n, tags, parents = len(self.tags), self.tags, self.parents
+        marks, aside, story = [0] * n, [False] * n, [0] * n  # story: the article or main element around each
+        for i in range(1, n):
+            up = parents[i]
+            marks[i] = marks[up] + self.noise[i]
+            aside[i] = aside[up] or tags[i] in _NOISE and tags[i] != "form"
+            story[i] = i if tags[i] in ("article", "main") else story[up]
+        if any(self.noise):
+            plain, titled, told, paragraphs = [0] * n, [tag == "h1" for tag in tags], [n] * n, {}
+            for i, block, value in self.texts:
+                size = 0 if self.linked[i] else len("".join(value.split()))
+                if size:
+                    plain[i] += size * (not aside[i])
+                    if story[i]:
+                        told[story[i]] = marks[story[i]]
+                    length, least = paragraphs.get(block, (0, n))
+                    paragraphs[block] = length + size, min(least, marks[i])
+            for i in range(n - 1, 0, -1):
+                up = parents[i]
+                plain[up] += plain[i]
+                titled[up] |= titled[i]
+                told[up] = min(told[up], told[i])
+            text_marks = min((m for length, m in paragraphs.values() if length >= _PARAGRAPH), default=n)
+            for i in range(1, n):
+                if self.noise[i]:
+                    encloses_story = story[i] != i and told[i] == told[0] < n
+                    encloses_most = 2 * plain[i] > plain[0] and (tags[i] == "form" or titled[i] or marks[i] <= text_marks)
+                    self.noise[i] = not (encloses_story or encloses_most)
+        for i in range(1, n):
+            self.noise[i] |= self.noise[parents[i]]
 
     def _text(self, value: str) -> None:
         if value:
@@ -119,7 +161,7 @@ class _Page:
         self.tags.append(tag)
         self.parents.append(parent)
         self.ends.append(len(self.tags))
-        self.noise.append(self.noise[parent] or _is_noise(tag, attributes, in_article))
+        self.noise.append(_is_noise(tag, attributes, in_article))
         if tag not in _VOID:
             self._open.append(len(self.tags) - 1)
 

@@ -28,6 +28,22 @@ def test_every_section_without_an_article_element():
     assert html_text.main_text(f"<body><div><h1>Headline</h1>{parts[0]}{parts[1]}<p>The end.</p></div></body>").endswith("The end.")
 
 
+def test_wrappers_around_the_article_are_not_noise():
+    texts = ["Headline", *[f"Paragraph {i} " + "of running text " * 9 + "ends." for i in range(3)]]
+    body = f"<h1>{texts[0]}</h1>" + "".join(f"<p>{x}</p>" for x in texts[1:])
+    talk = "<div class=comments>" + "<div class=comment><article><p>" + "I agree with all of this. " * 40 + "</p></article></div></div>"
+    around = "<nav><a href=x>Home</a></nav>{}<div class=sidebar><p>Popular posts and other things</p></div><footer>(c) me</footer>"
+    for inner in (f"<article>{body}</article>", f"<main>{body}</main>", f"<div>{body}</div>", f"<main>{body}{talk}</main>",
+                  f"<div>{body}</div>{talk.replace('article', 'div')}"):
+        for wrapper in ("<div>{}</div>", "<form action=x>{}</form>", '<div class="page-with-sidebar">{}</div>',
+                        '<div class="sidebar-layout">{}</div>', '<form><div class="widget-page">{}</div></form>'):
+            page = "<body>" + wrapper.format(around.format(inner)) + "</body>"
+            assert html_text.main_text(page).split("\n\n") == texts, page
+    for outer in ("article", "main"):
+        page = f"<body><{outer}><form><div class=sidebar-layout>{body}</div></form></{outer}></body>"
+        assert html_text.main_text(page).split("\n\n") == texts
+
+
 def test_broken_and_odd_pages(spark):
     made = {1: None, 2: "", 3: "plain & simple < text", 4: "<p>a<br>b</p><p><b>c", 5: "<script>x", 6: "<div>" * 3000 + "deep",
             7: "<article><p>" + "long " * 50000 + "</article><p class=ad>buy"}
