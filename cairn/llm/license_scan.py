@@ -44,15 +44,44 @@ _TEXTS = {
                  "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
                  "copies",
     "apache-obey": "you may not use this file except in compliance with the License",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                "or (at your option) any later version",
+    "rights-reserved": "All rights reserved",
     "unlicense": "This is free and unencumbered software released into the public domain",
 }
 
 #: Licences of full texts: their sentences, in this order, others may stand between.
 _ORDERED = (("MIT", ("mit-grant", "mit-notice")), ("BSD", ("bsd-grant", "bsd-source", "bsd-binary")),
-            ("ISC", ("isc-grant",)), ("GPL-3-or-later", ("gpl-free",)), ("Unlicense", ("unlicense",)))
+            ("ISC", ("isc-grant",)), ("Unlicense", ("unlicense",)))
+
+#: The GNU licences as their file headers name them.
+_GNU = {"GPL": ("GNU General Public License",), "AGPL": ("GNU Affero General Public License",),
+        "LGPL": ("GNU Lesser General Public License", "GNU Library General Public License")}
+
+
+def _gnu_headers() -> tuple[dict[str, str], list[tuple[str, tuple[str, str]]]]:
+    """Sentences of the GNU file headers by text, and the pairs that name a licence where one directly follows the other.
+
+    A header says "free software: you can ... Foundation, either version 3 ..."
+    or "free software; you can ... Foundation; either version 2 ...", so the
+    version stands in the sentence of the terms or in one of its own.
+    """
+    known = {f"This {what} is free software": "free-software" for what in ("program", "library", "file", "software")}
+    pairs = []
+    for kind, titles in _GNU.items():
+        for v in _VERSIONS[kind.lower()]:
+            endings = {f"either version {v} of the License, or (at your option) any later version": "-or-later",
+                       f"version {v} of the License": ""}
+            for ending, later in endings.items():
+                part = f"version-{v}{later}"
+                known[ending] = part
+                pairs.append((f"{kind}-{v}{later}", (f"{kind.lower()}-terms", part)))
+            for title in titles:
+                terms = "you can redistribute it and/or modify it under the terms of "
+                by = "as published by the Free Software Foundation"
+                known[f"{terms} the {title} {by}"] = f"{kind.lower()}-terms"
+                known |= {f"{terms} the {title} {by}, {end}": f"notice:{kind}-{v}{later}" for end, later in endings.items()}
+                known |= {f"{terms} {name} {by}": f"notice:{kind}-{v}"
+                          for name in (f"the {title} version {v}", f"version {v} of the {title}")}
+    return known, pairs
 
 
 def normalised(sentence: str) -> str:
@@ -67,7 +96,11 @@ def known_sentences() -> dict[str, str]:
     for kind, pattern in _NOTICES.items():
         names |= {pattern.format(v=v): f"notice:{kind.upper()}-{v}" for v in _VERSIONS[kind]}
     names |= {f"CC {c} {v}": f"notice:CC-{c}-{v}" for c in _CC for v in _VERSIONS["cc"]}
-    known |= {normalised(f"{phrase} {name}"): code for phrase in _PHRASES for name, code in names.items()}
+    # File headers go on with a short name for the licence.
+    names |= {f'{name} (the "License")': code for name, code in names.items() if code.startswith("notice:APACHE")}
+    phrases = (*_PHRASES, "The ASF licenses this file to you under")
+    known |= {normalised(f"{phrase} {name}"): code for phrase in phrases for name, code in names.items()}
+    known |= {normalised(s): name for s, name in _gnu_headers()[0].items()}
     return known
 
 
@@ -78,7 +111,7 @@ def _normal(sentence: Column) -> Column:
 def _identifiers(value: Column, boundary: str, known: dict[str, str]) -> Column:
     """Identifiers of the known sentences of a text, in order. Only those that name a licence are normalised."""
     near = F.filter(F.split(value, boundary), lambda s: s.rlike(
-        r"(?i)licen[sc]e|permission|redistribut|copyright|free software|public domain|under\s+cc|under\s+the"))
+        r"(?i)licen[sc]e|permission|redistribut|copyright|free software|public domain|rights reserved|under\s+cc|under\s+the"))
     table = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
     return F.filter(F.transform(near, lambda s: table[_normal(s)]), lambda i: i.isNotNull())
 
@@ -94,12 +127,16 @@ def scan(docs: DataFrame) -> DataFrame:
     known = known_sentences()
     value = F.coalesce("text", F.lit(""))
     by_line = _identifiers(value, r"(?<=[.;:!?])\s+|[\r\n]+", known)
-    wrapped = _identifiers(value, r"(?<=[.;:!?])\s+|\r?\n[ \t]*\r?\n", known)
+    wrapped = _identifiers(value, r"(?<=[.;:!?])\s+|\r?\n[^\p{L}\p{N}\r\n]*\r?\n", known)
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), by_line.alias("lines"), wrapped.alias("wrapped"))
     found = found.select("doc_id", F.when(F.size("wrapped") > F.size("lines"), F.col("wrapped"))
                          .otherwise(F.col("lines")).alias("sentences"))
     sequence = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
     full = [F.when(sequence.rlike(".*".join(f" {i} " for i in order)), F.lit(name)) for name, order in _ORDERED]
+    full += [F.when(sequence.contains("".join(f" {i} " for i in pair)), F.lit(name)) for name, pair in _gnu_headers()[1]]
     notices = F.transform(F.filter("sentences", lambda i: i.startswith("notice:")), lambda i: F.substring(i, 8, 99))
-    return found.select("doc_id", "sentences", F.array_sort(F.array_distinct(F.concat(
+    found = found.select("doc_id", "sentences", F.array_sort(F.array_distinct(F.concat(
         notices, F.array_compact(F.array(*full))))).alias("licenses"))
+    # Many licence texts start with a reservation of rights, which says something only where no licence follows.
+    reserved = (F.size("licenses") == 0) & F.array_contains("sentences", "rights-reserved")
+    return found.withColumn("licenses", F.when(reserved, F.array(F.lit("All-rights-reserved"))).otherwise(F.col("licenses")))
