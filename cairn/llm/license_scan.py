@@ -108,29 +108,37 @@ def _normal(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
-def _identifiers(value: Column, boundary: str, known: dict[str, str]) -> Column:
-    """Identifiers of the known sentences of a text, in order. Only those that name a licence are normalised."""
-    near = F.filter(F.split(value, boundary), lambda s: s.rlike(
-        r"(?i)licen[sc]e|permission|redistribut|copyright|free software|public domain|rights reserved|under\s+cc|under\s+the"))
+_STOP, _EMPTY_LINE = r"(?<=[.;:!?])\s+", r"\r?\n[^\p{L}\p{N}\r\n]*\r?\n"
+
+
+def _identifiers(value: Column, known: dict[str, str]) -> Column:
+    """Identifiers of the known sentences of a text, in order. Only those that name a licence are normalised.
+
+    A sentence of several lines is looked up as a whole and line by line.
+    """
     table = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    return F.filter(F.transform(near, lambda s: table[_normal(s)]), lambda i: i.isNotNull())
+
+    def look_up(sentences: Column) -> Column:
+        return F.transform(sentences, lambda s: table[_normal(s)])
+
+    near = F.filter(F.split(value, f"{_STOP}|{_EMPTY_LINE}"), lambda s: s.rlike(
+        r"(?i)licen[sc]e|permission|redistribut|copyright|free software|public domain|rights reserved|under\s+cc|under\s+the"))
+    found = F.transform(near, lambda s: F.concat(look_up(F.array(s)), F.when(
+        s.rlike(r"[\r\n]"), look_up(F.split(s, r"[\r\n]+"))).otherwise(F.array().cast("array<string>"))))
+    return F.array_compact(F.flatten(found))
 
 
 def scan(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, sentences (identifiers in order) and licenses (sorted names).
 
-    Sentences end at a stop followed by white space. Lines are tried both as
-    sentences of their own and as wrapped text. A null text, or one without a
+    Sentences end at a stop followed by white space, or at an empty line. Lines
+    count both as sentences of their own and as wrapped text. A null text, or one without a
     known sentence, has two empty lists; repeated rows are scanned each; other
     columns are ignored.
     """
     known = known_sentences()
     value = F.coalesce("text", F.lit(""))
-    by_line = _identifiers(value, r"(?<=[.;:!?])\s+|[\r\n]+", known)
-    wrapped = _identifiers(value, r"(?<=[.;:!?])\s+|\r?\n[^\p{L}\p{N}\r\n]*\r?\n", known)
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), by_line.alias("lines"), wrapped.alias("wrapped"))
-    found = found.select("doc_id", F.when(F.size("wrapped") > F.size("lines"), F.col("wrapped"))
-                         .otherwise(F.col("lines")).alias("sentences"))
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _identifiers(value, known).alias("sentences"))
     sequence = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
     full = [F.when(sequence.rlike(".*".join(f" {i} " for i in order)), F.lit(name)) for name, order in _ORDERED]
     full += [F.when(sequence.contains("".join(f" {i} " for i in pair)), F.lit(name)) for name, pair in _gnu_headers()[1]]
