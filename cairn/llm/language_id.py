@@ -48,6 +48,7 @@ class Model(NamedTuple):
     languages: list[str]
     scores: np.ndarray  # (SLOTS, languages)
     scripts: np.ndarray  # (scripts, languages), True where a word of the script can be of the language
+    fits: np.ndarray  # (3, languages): mean score a letter of labelled texts, its variance between texts and within one
 
 
 @lru_cache(maxsize=1)
@@ -92,7 +93,8 @@ def train(labelled: DataFrame, docs_per_language: int = 2000, smoothing: float =
     usable = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not sizes:
-        return Model([], np.zeros((SLOTS, 0), np.float32), np.zeros((len(SCRIPTS) + 1, 0), bool))
+        return Model([], np.zeros((SLOTS, 0), np.float32), np.zeros((len(SCRIPTS) + 1, 0), bool),
+                     np.zeros((3, 0)))
     languages = sorted(sizes)
     share = F.create_map(*[x for k, n in sizes.items() for x in (F.lit(k), F.lit(min(1.0, docs_per_language / n)))])
     chosen = usable.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
@@ -117,7 +119,39 @@ def train(labelled: DataFrame, docs_per_language: int = 2000, smoothing: float =
     scores = np.log(triples / triples.sum(axis=1, keepdims=True)).T.astype(np.float32)
     written = (scripts >= 0.01 * scripts.sum(axis=1, keepdims=True)).T & (scripts.T > 0)
     written[~written.any(axis=1)] = True  # an unknown script rules out nothing
-    return Model(languages, np.ascontiguousarray(scores), written)
+    return Model(languages, np.ascontiguousarray(scores), written, _fits(chosen, languages, found[:, :SLOTS], smoothing))
+
+
+def _fits(chosen: DataFrame, languages: list[str], counts: np.ndarray, smoothing: float) -> np.ndarray:
+    """How texts of each language score, each by the counts of all texts but itself, as a new text would."""
+    counts = counts.astype(np.float32)
+    totals = counts.sum(axis=1, dtype=np.float64)
+
+    def measure(rows):
+        for batch in rows:
+            texts, langs = batch.column("text").to_pylist(), batch.column("lang").to_pylist()
+            of = np.asarray([languages.index(v) for v in langs])
+            for row, _, lengths, _, slots, first in _triples(texts):
+                pairs, at, own = np.unique(np.repeat(row, lengths) * SLOTS + slots, return_inverse=True, return_counts=True)
+                r, letters = pairs // SLOTS, np.bincount(row, lengths, len(texts))
+                value = np.log((np.maximum(counts[of[r], pairs % SLOTS] - own, 0) + smoothing)
+                               / (totals[of[r]] - letters[r] + smoothing * SLOTS))
+                words = np.add.reduceat(value[at], first)
+                mean = np.bincount(row, words, len(texts)) / np.maximum(letters, 1)
+                within = np.bincount(row, (words - mean[row] * lengths) ** 2, len(texts))
+                some = letters > 0
+                yield pa.RecordBatch.from_pydict({
+                    "lang": of[some], "letters": letters[some], "score": (letters * mean)[some],
+                    "square": (letters * mean ** 2)[some], "within": within[some]})
+
+    sums = (chosen.mapInArrow(measure, "lang long, letters double, score double, square double, within double")
+            .groupBy("lang").agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in ("letters", "score", "square", "within")])
+            .toPandas())
+    fits = np.zeros((3, len(languages)))
+    mean, within = sums.score / sums.letters, sums.within / sums.letters
+    between = (sums.square - sums.n * within) / sums.letters - mean ** 2
+    fits[:, sums.lang] = mean, np.maximum(between, 0), within
+    return fits
 
 
 def best_path(scores: np.ndarray, rows: np.ndarray, penalty: float) -> np.ndarray:
@@ -157,24 +191,60 @@ _RESULT = pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score
                      ("spans", pa.list_(_SPAN))])
 
 
-def label(texts: list[str], model: Model, penalty: float = 8.0, with_spans: bool = True):
-    """(language, share of its letters, spans) of each text; ``und`` where a text has no letter."""
-    found = list(_triples(texts))
-    out = [("und", 0.0, [])] * len(texts)
-    if not found or not model.languages:
-        return out
+def _labelled_words(texts: list[str], model: Model, penalty: float):
+    """Row, start, length, language and score of every word, or None without words or languages."""
+    found = list(_triples(texts)) if model.languages else []
+    if not found:
+        return None
     scores = []
     for _, _, _, scripts, slots, first in found:
         s = np.add.reduceat(model.scores[slots], first)
         scores.append(np.where(model.scripts[scripts], s, s - np.float32(1000)))
     rows, begins, lengths = (np.concatenate([f[i] for f in found]) for i in range(3))
-    path = best_path(np.concatenate(scores), rows, penalty)
+    scores = np.concatenate(scores)
+    path = best_path(scores, rows, penalty)
+    return rows, begins, lengths, path, scores[np.arange(len(path)), path]
+
+
+def _span_starts(rows: np.ndarray, path: np.ndarray) -> np.ndarray:
+    return np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(path.astype(int), prepend=-1) != 0))
+
+
+def known_share(texts: list[str], model: Model, penalty: float = 8.0, deviations: float = 4.0) -> np.ndarray:
+    """The share of each text's letters in spans that fit their language.
+
+    A span fits when its mean score a letter is at most ``deviations`` standard
+    deviations below that of labelled texts; short spans vary more. It also fits
+    when most of its letters are in words at most one deviation below, so that a
+    few keys, addresses or foreign names don't outweigh the words around them.
+    """
+    words = _labelled_words(texts, model, penalty)
+    if not words:
+        return np.zeros(len(texts))
+    rows, _, lengths, path, scores = words
+    starts = _span_starts(rows, path)
+    letters = np.add.reduceat(lengths, starts)
+    mean, between, within = model.fits[:, path[starts]]
+    fit = np.add.reduceat(scores.astype(float), starts) / letters >= mean - deviations * np.sqrt(between + within / letters)
+    usual, _, spread = model.fits[:, path]
+    usual_words = scores >= usual * lengths - np.sqrt(spread * lengths)
+    fit |= 2 * np.add.reduceat(lengths * usual_words, starts) >= letters
+    return np.bincount(rows[starts], letters * fit, len(texts)) / np.maximum(np.bincount(rows, lengths, len(texts)), 1)
+
+
+def label(texts: list[str], model: Model, penalty: float = 8.0, with_spans: bool = True):
+    """(language, share of its letters, spans) of each text; ``und`` where a text has no letter."""
+    out = [("und", 0.0, [])] * len(texts)
+    words = _labelled_words(texts, model, penalty)
+    if not words:
+        return out
+    rows, begins, lengths, path, _ = words
     k = len(model.languages)
     letters = np.bincount(rows * k + path, lengths, len(texts) * k).reshape(-1, k)
     totals, best = letters.sum(axis=1), letters.argmax(axis=1)
     spans: dict[int, list] = {}
     if with_spans:
-        changes = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(path.astype(int), prepend=-1) != 0))
+        changes = _span_starts(rows, path)
         last = np.append(changes[1:], len(rows)) - 1
         for row, a, b, lang in zip(rows[changes].tolist(), begins[changes].tolist(), (begins + lengths)[last].tolist(),
                                    path[changes].tolist()):
@@ -203,10 +273,13 @@ def identify(docs: DataFrame, model: Model, penalty: float = 8.0, with_spans: bo
         labels, "doc_id long, lang_pred string, score double, spans array<struct<start:long,end:long,lang:string>>")
 
 
-def keep_identified(docs: DataFrame, model: Model, least_score: float = 0.5, penalty: float = 8.0) -> DataFrame:
-    """``docs`` without texts of no language, or of none that has ``least_score`` of the letters."""
+def keep_identified(docs: DataFrame, model: Model, least_share: float = 0.5, penalty: float = 8.0) -> DataFrame:
+    """``docs`` with at least ``least_share`` of their letters in passages of learned languages, however many these are.
+
+    Texts without letters, and texts in a language that was not learned, are left out.
+    """
     def known(texts):
-        return np.asarray([lang != "und" and score >= least_score
-                           for lang, score, _ in label(texts, model, penalty, with_spans=False)], bool)
+        share = known_share(texts, model, penalty)
+        return (share >= least_share) & (share > 0)
 
     return text.keep_rows(docs, known)
