@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn import session
-from cairn.llm import (decontamination, html_text, language_id, license_scan, near_dedup, packing, quality_rules,
-                       token_counts, token_files)
+from cairn.llm import (byte_bpe, decontamination, html_text, language_id, lexical_search, license_scan, near_dedup,
+                       packing, quality_rules, token_counts, token_files)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,3 +74,17 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document states."""
     return license_scan.scan(_table(spark, data_dir, "documents"))
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match the words of every benchmark item."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document and the bytes that they decode to, as digests."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    coded = byte_bpe.decode(byte_bpe.encode(_table(spark, data_dir, "documents"), ranks), ranks)
+    written = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"),
+                        F.sha2("data", 256).alias("decoded_sha256"))
