@@ -2,9 +2,12 @@
 
 Texts are cut into pre-tokens, and each distinct pre-token of a block is encoded
 once. All of them lie in one array of tokens, at first their single bytes. An
-inverted index maps each token that a neighbouring pair can merge into to the
-places of such pairs. Merges are applied in the order of their ranks, each at
-all its places, and only the pairs next to a merged one are looked up anew.
+inverted index maps each merge to the places of the pairs that it joins. Merges are
+applied in the order of their ranks, each at all its places at once, and only the
+pairs next to a merged one are looked up anew.
+
+Letters and digits are those that the ``regex`` package knows, a Unicode version later than
+that of some other tools.
 """
 
 from __future__ import annotations
@@ -12,7 +15,6 @@ from __future__ import annotations
 import base64
 import re
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A space with white space on both sides, or between white space and the end: no pre-token needs to begin there.
 _INSIDE_SPACE = re.compile(r"\s (?:\s|\Z)")
 
+#: Characters of texts that are encoded together.
+_TOGETHER = 1 << 25
+
 _IDS = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
 _BYTES = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("data", pa.binary())])
 
@@ -44,15 +49,19 @@ class MergeReplay:
         self._ranks = ranks
         self._end = max(ranks.values()) + 1  # stands after every word
         self._gone = self._end + 1           # stands where a token was merged into the one before
-        self._base = self._gone + 1
         self._bytes = np.array([ranks[bytes([b])] for b in range(256)])
-        #: left token * base + right token -> the token that the two merge into
-        self._merged = {ranks[token[:i]] * self._base + ranks[token[i:]]: rank for token, rank in ranks.items()
-                        for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
-        self._first = np.full((256, 256), -1)
-        for token, rank in ranks.items():
-            if len(token) == 2:
-                self._first[token[0], token[1]] = rank
+        pairs = sorted((self._pair(ranks[token[:i]], ranks[token[i:]]), rank) for token, rank in ranks.items()
+                       for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks)
+        self._pairs, self._merged = np.array(pairs, np.int64).reshape(-1, 2).T.copy()
+
+    def _pair(self, left, right):
+        return left * (self._gone + 1) + right
+
+    def _merges(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each pair merges into, -1 if none."""
+        pair = self._pair(left, right)
+        at = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
+        return np.where(self._pairs[at] == pair, self._merged[at], -1)
 
     def encode(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word as little-endian unsigned 32-bit integers."""
@@ -61,91 +70,93 @@ class MergeReplay:
         return [next(rest) if rank is None else rank.to_bytes(4, "little") for rank in whole]
 
     def _replay(self, words: list[bytes]) -> list[bytes]:
-        if not words:
-            return []
-        raw = np.frombuffer(b"\0".join(words) + b"\0", np.uint8)
+        if not words or not len(self._pairs):
+            return [self._bytes[list(w)].astype("<u4").tobytes() for w in words]
         ends = np.cumsum([len(w) + 1 for w in words]) - 1
-        start = self._bytes[raw]
-        start[ends] = self._end
-        pair = self._first[raw[:-1], raw[1:]]
-        pair[ends[:-1]] = pair[ends - 1] = -1
-        at = np.flatnonzero(pair >= 0)
-        at = at[np.argsort(pair[at], kind="stable")]
-        merges, first = np.unique(pair[at], return_index=True)
-        places = dict(zip(merges.tolist(), (p.tolist() for p in np.split(at, first[1:])))) if len(at) else {}
-        tokens = np.asarray(self._merge(start.tolist(), places), np.uint32)
+        tokens = self._bytes[np.frombuffer(b"\0".join(words) + b"\0", np.uint8)]
+        tokens[ends] = self._end
+        early = self._merge(tokens)
         kept = tokens < self._end
-        counts = np.cumsum(kept)[ends]
+        counts = np.cumsum(kept)[ends].tolist()
         data = tokens[kept].astype("<u4").tobytes()
-        return [data[4 * a:4 * b] for a, b in zip([0, *counts[:-1].tolist()], counts.tolist())]
-
-    def _merge(self, tokens: list[int], places: dict[int, list[int]]) -> list[int]:
-        """Apply every merge to ``tokens``; ``places`` maps a merged token to the places of its pairs."""
-        merged, base, gone = self._merged.get, self._base, self._gone
-        after, before = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens) - 1))
-        ready = list(places)
-        heapify(ready)
-        while ready:
-            rank = heappop(ready)
-            todo = sorted(places.pop(rank))
-            for n, at in enumerate(todo):
-                right = after[at]
-                if tokens[at] >= gone or merged(tokens[at] * base + tokens[right]) != rank:
-                    continue  # one of the two has merged with its other neighbour
-                beyond, left = after[right], before[at]
-                tokens[at], tokens[right] = rank, gone
-                after[at], before[beyond] = beyond, at
-                new = merged(rank * base + tokens[beyond])
-                lower = False
-                if new is not None:
-                    if new not in places:
-                        places[new] = []
-                        heappush(ready, new)
-                    places[new].append(at)
-                    lower = new < rank
-                new = merged(tokens[left] * base + rank) if left >= 0 else None
-                if new is not None:
-                    if new not in places:
-                        places[new] = []
-                        heappush(ready, new)
-                    places[new].append(left)
-                    lower |= new < rank
-                if lower:  # that merge comes first, then the rest of this one
-                    places[rank] = todo[n + 1:]
-                    heappush(ready, rank)
-                    break
-        return tokens
+        out = [data[4 * a:4 * b] for a, b in zip([0, *counts], counts)]
+        for i in set(np.searchsorted(ends, early).tolist()):
+            out[i] = self._alone(words[i])
+        return out
+
+    def _merge(self, tokens: np.ndarray) -> list[int]:
+        """Apply every merge to ``tokens`` in place.
+
+        Returns places in words where a merge made a pair that ranks before it, so that the order was not kept.
+        """
+        n, early = len(tokens), []
+        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        merge = np.append(self._merges(tokens[:-1], tokens[1:]), -1)  # what each token and the next one merge into
+        places: list[list[int]] = [[] for _ in range(self._end)]
+        order = np.argsort(merge, kind="stable")[np.count_nonzero(merge < 0):]
+        found, first = np.unique(merge[order], return_index=True)
+        for rank, at in zip(found.tolist(), np.split(order, first[1:])):
+            places[rank] = at.tolist()
+        for rank, listed in enumerate(places):
+            if not listed:
+                continue
+            at = np.array(listed)
+            at = np.sort(at[merge[at] == rank])  # the others have merged with their other neighbour
+            at = at[np.diff(at, prepend=-1) > 0]
+            listed.clear()
+            right = after[at]
+            shared = np.flatnonzero(at[1:] == right[:-1])
+            if len(shared):  # of pairs that share a token, the left one merges
+                free = np.ones(len(at), bool)
+                for i in shared.tolist():
+                    free[i + 1] = not free[i]
+                at, right = at[free], right[free]
+            tokens[at], tokens[right], merge[right] = rank, self._gone, -1
+            beyond = after[right]
+            after[at], before[beyond] = beyond, at
+            left = before[at]
+            touched = np.concatenate([at, left[left >= 0]])
+            new = self._merges(tokens[touched], tokens[after[touched]])
+            merge[touched] = new
+            some = np.flatnonzero(new >= 0)
+            for to, place in zip(new[some].tolist(), touched[some].tolist()):
+                if to > rank:
+                    places[to].append(place)
+                else:
+                    early.append(place)
+        return early
+
+    def _alone(self, word: bytes) -> bytes:
+        """One word, always merging its first pair of the lowest rank."""
+        parts = [word[i:i + 1] for i in range(len(word))]
+        while len(parts) > 1:
+            rank, at = min((self._ranks.get(a + b, self._end), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank == self._end:
+                break
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        return np.array([self._ranks[p] for p in parts], "<u4").tobytes()
 
 
 class Encoder:
-    """Token ids of texts. Remembers the ids of recent chunks, which are the parts between single spaces."""
+    """Token ids of texts. Every distinct pre-token of the texts given together is encoded once."""
 
-    def __init__(self, rank_file: str, split: str = SPLIT, max_chunks: int = 600_000):
+    def __init__(self, rank_file: str, split: str = SPLIT):
         ranks = load_ranks(rank_file)
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self._replay, self._split, self._max_chunks = MergeReplay(ranks), regex.compile(split), max_chunks
-        self._ids: dict[str, bytes] = {}
-
-    def _encode_parts(self, parts: list[str]) -> list[bytes]:
-        """The ids of each part; every distinct pre-token among them is encoded once."""
-        pieces = [self._split.findall(p) for p in parts]
-        words = list(dict.fromkeys(w for p in pieces for w in p))
-        ids = dict(zip(words, self._replay.encode([w.encode() for w in words])))
-        return [b"".join(map(ids.__getitem__, p)) for p in pieces]
+        self._replay, self._split = MergeReplay(ranks), regex.compile(split)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        odd = [bool(_INSIDE_SPACE.search(t)) for t in texts]
-        chunks = [[] if o else t.split(" ") for t, o in zip(texts, odd)]
-        new = set().union(*(c[1:] for c in chunks)).difference(self._ids)
-        if len(self._ids) + len(new) > self._max_chunks:
-            self._ids = {}
-            new = set().union(*(c[1:] for c in chunks))
-        new = list(new)
-        self._ids.update(zip(new, self._encode_parts([" " + c for c in new])))
-        heads = self._encode_parts([t if o else c[0] for t, o, c in zip(texts, odd, chunks)])
-        known = self._ids.__getitem__
-        return [head + b"".join(map(known, c[1:])) for head, c in zip(heads, chunks)]
+        chunks = [[t] if _INSIDE_SPACE.search(t) else t.split(" ") for t in texts]
+        spaced = set().union(*(c[1:] for c in chunks))
+        plain = [" " + c for c in spaced if c.isalpha()]  # letters alone are one pre-token
+        parts = [*{c[0] for c in chunks}, *(" " + c for c in spaced if not c.isalpha())]
+        pieces = list(map(self._split.findall, parts))
+        words = list(set(plain).union(*pieces))
+        ids = dict(zip(words, self._replay.encode([w.encode() for w in words])))
+        heads = dict(zip(parts, [b"".join(map(ids.__getitem__, p)) for p in pieces]))
+        known = {w[1:]: i for some in (heads, {w: ids[w] for w in plain}) for w, i in some.items() if w[:1] == " "}.__getitem__
+        return [heads[c[0]] + b"".join(map(known, c[1:])) for c in chunks]
 
 
 @lru_cache(maxsize=2)
@@ -165,7 +176,7 @@ def encode(docs: DataFrame, rank_file: str, split: str = SPLIT) -> DataFrame:
         tool = encoder(rank_file, split)
         for batch in rows:
             doc_ids, texts = batch.column("doc_id"), batch.column("text").to_pylist()
-            for a, b in text.row_groups(texts, 2 * text.SLICE_CHARS):
+            for a, b in text.row_groups(texts, _TOGETHER):
                 found = tool.encode(texts[a:b])
                 ends = np.cumsum([0, *map(len, found)]) // 4
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))

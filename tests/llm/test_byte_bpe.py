@@ -21,7 +21,7 @@ def test_ids_are_those_of_the_library(tokenizer_dir):
     texts = ["".join(pick.choices(PARTS, k=pick.randint(0, 14))) for _ in range(10_000)]
     texts += ["".join(chr(pick.choice([pick.randrange(32, 127), pick.randrange(0x20, 0x2000)])) for _ in range(40)) for _ in range(5000)]
     texts += ["x" * 50_000, "ab" * 20_000, "é" * 20_000]
-    tool, expected = byte_bpe.Encoder(path, max_chunks=500), library(path)  # small, so that the cache turns over
+    tool, expected = byte_bpe.Encoder(path), library(path)
     for at in range(0, len(texts), 300):
         found = tool.encode(texts[at:at + 300])
         assert [np.frombuffer(i, "<u4").tolist() for i in found] == [expected.encode_ordinary(t) for t in texts[at:at + 300]]
