@@ -15,7 +15,6 @@ import re
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -63,9 +62,9 @@ def piece_counter(tokenizer_file: str) -> PieceCounter:
 def word_frequencies(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
     """(distinct words, and for every text and word in it: text, word number, times)."""
     split = [words_of(t) for t in texts]
-    flat = np.empty(sum(map(len, split)), object)
-    flat[:] = list(itertools.chain.from_iterable(split))
-    codes, words = pd.factorize(flat)
+    flat = list(itertools.chain.from_iterable(split))
+    words = dict(zip(dict.fromkeys(flat), itertools.count()))
+    codes = np.fromiter(map(words.__getitem__, flat), np.int64, len(flat))
     doc = np.repeat(np.arange(len(texts), dtype=np.int64), [len(s) for s in split])
     pairs, times = np.unique(doc * (len(words) + 1) + codes, return_counts=True)
     return list(words), *np.divmod(pairs, len(words) + 1), times

@@ -45,6 +45,14 @@ def test_token_counts(make_docs, odd_rows, tokenizer_dir):
     assert token_counts.count_tokens(make_docs([]), path).collect() == []
 
 
+def test_token_counts_of_random_texts(make_docs, tokenizer_dir):
+    """Made-up texts with NULs, special tokens and odd white space."""
+    path, pick = f"{tokenizer_dir}/word_bpe_49k.json", random.Random(9)
+    texts = ["".join(pick.choices([*PARTS, "\0", "a\0b", "<|startoftext|>", ".", "\u3000"], k=pick.randint(0, 12))) for _ in range(20_000)]
+    found = {r["doc_id"]: r["n_tokens"] for r in token_counts.count_tokens(make_docs(list(enumerate(texts))), path).collect()}
+    assert found == dict(enumerate(map(len, library_ids(path, texts))))
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_token_files_round_trip(spark, make_docs, odd_rows, tokenizer_dir, bits):
     path, folder = f"{tokenizer_dir}/byte_bpe_50k.json", f"{session.state_root(spark)}/{uuid.uuid4().hex}"
