@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators import clustering, correlation, plots, prepare, profile, regression
+from cairn.functions.columns import finite_or_null
+from cairn.operators import clustering, correlation, grouped_kmeans, plots, prepare, profile, regression
 from cairn.plans import analysis, grouped_runs
 from cairn.session import run_folder
 from cairn.sources import incremental
@@ -264,8 +265,9 @@ def plot_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
                          "surveyed_at", "loaded_at")
 
 
-def plot_incremental_load(spark: SparkSession, data_dir: str, batches: int = 6) -> DataFrame:
-    out = run_folder(spark, "plot_incremental_load")
+def plot_incremental_load(spark: SparkSession, data_dir: str, batches: int = 6, state_dir: str | None = None) -> DataFrame:
+    """Load the plots in batches; with the ``state_dir`` of an earlier call, go on after its last batch."""
+    out = state_dir or run_folder(spark, "plot_incremental_load")
     table = incremental.load_by_time(cover_plots(spark, data_dir), f"{out}/plots",
                                      key="plot_id", time_col="loaded_at", batches=batches)
     return table.select("plot_id", "block_code", "cover_type", "surveyed_at", "loaded_at")
@@ -301,6 +303,15 @@ def survey_analysis_run(spark: SparkSession, data_dir: str, clusters: int = CLUS
     return spark.createDataFrame([analysis.report_row(report)], analysis.report_row_schema())
 
 
+def block_kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost of k-means for k = 2 ... 10 in every block, all fitted together."""
+    df = cover_plots(spark, data_dir)
+    clean = plots.with_block(prepare.drop_incomplete(df))
+    points = prepare.cluster_features(clean, _roles(df), keep=("block",))
+    ks = points.select("block").distinct().withColumn("ks", F.array(*[F.lit(k) for k in range(2, 11)]))
+    return grouped_kmeans.kmeans_fit(points, "block", ks).select("block", "k", finite_or_null(F.col("wssse")).alias("wssse"))
+
+
 def survey_benchmark_sweep(spark: SparkSession, data_dir: str, clusters: int = CLUSTERS,
                            trees: int = TREES) -> DataFrame:
     return analysis.benchmark_sweep(cover_plots(spark, data_dir), clusters, trees)

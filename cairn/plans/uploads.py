@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.columns import is_finite
+from cairn.operators import timing
+from cairn.plans import upload_runs
 from cairn.sources import tables
 from cairn.sources import uploads as up
 from cairn.session import run_folder
@@ -173,8 +175,38 @@ def upload_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return target_correlations(_parsed(spark, data_dir))
 
 
-def upload_analysis_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cairn.plans.upload_runs import run_upload_analyses
+def _scaling(spark, data_dir):
+    """The timing list of every request: its lines that timed all fits together."""
+    lines = timing.clean_lines(tables.timing_runs(spark, data_dir)).where("workload = 'fit_all' AND request_id IS NOT NULL")
+    return timing.scaling_metrics(lines, by=("request_id",)).select("request_id", "cores", "time", "speedup", "efficiency")
 
-    out = run_folder(spark, "upload_analysis_runs")
-    return run_upload_analyses(tables.run_requests(spark, data_dir), _uploads(spark, data_dir), out)
+
+def _run_analyses(spark, data_dir, state_dir):
+    return upload_runs.run_upload_analyses(tables.run_requests(spark, data_dir), _uploads(spark, data_dir),
+                                           _scaling(spark, data_dir), state_dir)
+
+
+def upload_analysis_runs(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The analysis of every request; with the ``state_dir`` of an earlier call only what that left undone."""
+    found = _run_analyses(spark, data_dir, state_dir or run_folder(spark, "upload_analysis_runs"))
+    return found.select(*upload_runs.RESULT_COLUMNS)
+
+
+def upload_report_documents(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The complete report of every request that can be run, as read back from the written documents."""
+    state_dir = state_dir or run_folder(spark, "upload_report_documents")
+    _run_analyses(spark, data_dir, state_dir)
+    m = "mlresults"
+    entry = "array<struct<cores:int,time:double,speedup:double,efficiency:double>>"
+    fields = {"filename": "dataset.filename", "rows": "dataset.rows", "columns": "int(dataset.columns)", "cleanrows": "statistics.cleanrows",
+              "clusters": "int(options.clusters)", "trees": "int(options.trees)", "testsplit": "int(options.testsplit)",
+              "lr_rmse": f"{m}.linearregression.rmse", "lr_r2": f"{m}.linearregression.r2", "lr_time": f"{m}.linearregression.time",
+              "km_wssse": f"{m}.kmeans.wssse", "km_time": f"{m}.kmeans.time", "rf_rmse": f"{m}.randomforest.rmse",
+              "rf_r2": f"{m}.randomforest.r2", "rf_time": f"{m}.randomforest.time", "strongest": f"{m}.correlation.strongest",
+              "strongest_value": f"{m}.correlation.value", "benchmark": f"cast(benchmark as {entry})"}
+    return upload_runs.read_documents(spark, state_dir).select(
+        "request_id", *[F.expr(path).alias(name) for name, path in fields.items()])
+
+
+def upload_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return upload_runs.request_importances(tables.run_requests(spark, data_dir), _uploads(spark, data_dir))
