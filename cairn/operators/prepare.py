@@ -103,17 +103,25 @@ def cluster_features(df: DataFrame, roles: Roles, keep=(), out: str = "point") -
     return assemble_features(df, sub, keep=keep, out=out).drop("label")
 
 
-def train_test_split(df: DataFrame, test_pct: float, seed: int = 42) -> DataFrame:
-    """Tag each row 'train' or 'test'; each row is 'test' with probability test_pct/100.
+def lasting_bucket(key: str, seed: int = 42) -> F.Column:
+    """A number from 0 to 99 that follows from the seed and the key alone: an MD5 digest of ``seed:key``."""
+    digits = F.substring(F.md5(F.concat(F.lit(f"{seed}:"), qcol(key).cast("string"))), 1, 8)
+    return (F.conv(digits, 16, 10).cast("bigint") % 100).cast("int")
 
-    The draw is ``rand(seed)`` per row, made once in a projection, so both sides
+
+def train_test_split(df: DataFrame, test_pct: float, seed: int = 42, key: str | None = None) -> DataFrame:
+    """Tag each row 'train' or 'test'; about ``test_pct`` percent are 'test'.
+
+    By default the draw is ``rand(seed)`` per row, made once in a projection, so both sides
     come from a single pass. Callers that read the two sides separately should
     materialise the tagged rows first (see :func:`cairn.plans.analysis.prepared`).
+    With ``key`` a row's side depends on that column alone: it stays the same
+    however the table is stored, and a larger share only moves rows to 'test'.
     """
     if not 0 < test_pct < 100:
         raise ValueError("test_pct must lie strictly between 0 and 100")
-    p = test_pct / 100.0
-    return df.withColumn("side", F.when(F.rand(seed) < F.lit(p), "test").otherwise("train"))
+    test = F.rand(seed) < F.lit(test_pct / 100.0) if key is None else lasting_bucket(key, seed) >= 100 - test_pct
+    return df.withColumn("side", F.when(test, "test").otherwise("train"))
 
 
 def split_sizes(tagged: DataFrame) -> DataFrame:

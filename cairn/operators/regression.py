@@ -115,14 +115,17 @@ def regression_metrics(scored: DataFrame, group_cols=()) -> DataFrame:
     )
 
 
-def forest_fit(train: DataFrame, trees: int, seed: int = 42, max_depth: int = 5):
-    """Random-forest regression: bootstrap samples, variance splits, depth ≤ max_depth."""
-    rf = RandomForestRegressor(
+def forest_estimator(trees: int, seed: int = 42, max_depth: int = 5) -> RandomForestRegressor:
+    return RandomForestRegressor(
         featuresCol=VEC, labelCol="label", numTrees=trees, maxDepth=max_depth, maxBins=32,
         impurity="variance", bootstrap=True, subsamplingRate=1.0,
         featureSubsetStrategy="auto", seed=seed,
     )
-    return rf.fit(train.withColumn(VEC, array_to_vector(bounded_features())))
+
+
+def forest_fit(train: DataFrame, trees: int, seed: int = 42, max_depth: int = 5):
+    """Random-forest regression: bootstrap samples, variance splits, depth ≤ max_depth."""
+    return forest_estimator(trees, seed, max_depth).fit(train.withColumn(VEC, array_to_vector(bounded_features())))
 
 
 def forest_trees(spark: SparkSession, model) -> DataFrame:

@@ -8,7 +8,7 @@ NaN and ±Infinity tokens allowed, so fields are found by name in any order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.columns import finite_or_null, utc_date
@@ -71,6 +71,32 @@ def parse_reports(reports: DataFrame) -> DataFrame:
         "doc", F.when(F.col("keys").isNotNull(), F.from_json(body, REPORT_SCHEMA, JSON_OPTIONS)))
 
 
+PAGE_FIELDS = {
+    "filename": "dataset.filename", "rows": "dataset.rows", "columns": "dataset.columns",
+    "lr_rmse": "mlresults.linearregression.rmse", "lr_r2": "mlresults.linearregression.r2",
+    "rf_rmse": "mlresults.randomforest.rmse", "rf_r2": "mlresults.randomforest.r2",
+    "clusters": "mlresults.kmeans.clusters", "wssse": "mlresults.kmeans.wssse",
+    "strongest": "mlresults.correlation.strongest", "strongest_value": "mlresults.correlation.value",
+    "benchmark": "benchmark",
+}
+
+
+def read_reports(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """One row per report file in ``folder``: what a results page shows, found by field name.
+
+    Files may be indented or on one line. A file that is not one complete JSON
+    object has ``readable`` false and no fields; it never affects another.
+    ``path`` is the file's location, or the value of the partition column ``name``; ``body`` is its text.
+    """
+    reader = spark.read.schema(f"value string, {name} string") if name else spark.read
+    files = reader.text(folder, wholetext=True)
+    path = F.coalesce(F.col(name), F.lit("")) if name else F.col("_metadata.file_path")
+    parsed = parse_reports(files.select(path.alias("path"), F.regexp_replace("value", r"\n\z", "").alias("body")))
+    whole = F.col("status").isin("ok", "missing_section")
+    return parsed.select("path", whole.alias("readable"),
+                         *[F.when(whole, F.col(f"doc.{field}")).alias(field_name) for field_name, field in PAGE_FIELDS.items()], "body")
+
+
 def readable(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status").isin("ok", "missing_section"))
 

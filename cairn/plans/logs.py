@@ -185,7 +185,27 @@ def request_report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                                tables.timing_runs(spark, data_dir))
 
 
-def analysis_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return req.pending(
-        req.validate(tables.run_requests(spark, data_dir), tables.dataset_uploads(spark, data_dir)),
-        tables.run_requests(spark, data_dir), rep.flatten(_parsed(spark, data_dir)))
+def analysis_restart(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The valid requests without a report. Finished ones are recorded in ``state_dir``, so that later calls skip them."""
+    log = BatchLog(spark, f"{state_dir or run_folder(spark, 'analysis_restart')}/finished")
+    requests = tables.run_requests(spark, data_dir)
+    return req.pending(req.validate(requests, tables.dataset_uploads(spark, data_dir)), requests,
+                       req.record_finished(log, rep.flatten(_parsed(spark, data_dir))))
+
+
+# ---- report files -----------------------------------------------------------------
+
+
+def write_report_files(reports: DataFrame, folder: str) -> None:
+    """Write the latest body for each path as a file of its own, in a subfolder that names the path."""
+    latest = reports.groupBy("path").agg(F.max_by("body", F.struct("written_at", "report_id")).alias("value"))
+    latest.repartition("path").write.partitionBy("path").text(folder)
+
+
+def report_folder_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the saved reports as files, read them back and set damaged ones aside."""
+    out = run_folder(spark, "report_folder_read")
+    write_report_files(tables.run_reports(spark, data_dir), f"{out}/files")
+    read = rep.read_reports(spark, f"{out}/files", name="path")
+    read.where("NOT readable").select("path", "body").write.parquet(f"{out}/damaged")
+    return read.drop("body")
