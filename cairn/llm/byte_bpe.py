@@ -191,21 +191,9 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
         token = encoder(rank_file).tokens.__getitem__
         for batch in rows:
             sizes = [len(i) if i.is_valid else 0 for i in batch.column("ids")]
-            for a, b in _groups(sizes):
+            for a, b in text.size_groups(sizes, 1 << 20):
                 part = batch.slice(a, b - a)
                 data = [b"".join(map(token, ids or ())) for ids in part.column("ids").to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.select(["doc_id", "ids"]).columns, pa.array(data, pa.binary())], schema=_BYTES)
 
     return encoded.select("doc_id", "ids").mapInArrow(bytes_of, "doc_id long, ids array<int>, data binary")
-
-
-def _groups(sizes: list[int], limit: int = 1 << 20):
-    """Ranges of neighbouring rows with about ``limit`` ids together."""
-    start = total = 0
-    for i, size in enumerate(sizes):
-        total += size
-        if total >= limit:
-            yield start, i + 1
-            start, total = i + 1, 0
-    if start < len(sizes):
-        yield start, len(sizes)

@@ -40,7 +40,7 @@ _PART = 1 << 15
 
 #: Texts of a band that a join pairs at most. Larger bands are compared in blocks of about ``BLOCK`` texts
 #: or ``BLOCK_SHINGLES`` shingles, whichever is reached first.
-SMALL, BLOCK, BLOCK_SHINGLES = 8, 4096, 2_000_000
+SMALL, BLOCK, BLOCK_SHINGLES = 8, 4096, 1_000_000
 
 #: Weight of a shingle that every document has, relative to one that a single document has. Keeps
 #: copies alike that differ in rare words while their common text is found in many documents.
@@ -318,8 +318,12 @@ def _linked_in_blocks(near: DataFrame, nodes: DataFrame, levels, threshold: floa
 
 
 def _texts(nodes: DataFrame, used: DataFrame) -> DataFrame:
-    """node and text of the nodes in ``used``, once each."""
-    return nodes.join(used.distinct(), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+    """node and text of the nodes in ``used``, once each.
+
+    The list of nodes is stored first: Spark then knows its size and, where it is small, no other text is moved.
+    """
+    listed = session.materialise(used.distinct(), "used")
+    return nodes.join(listed, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, levels, threshold: float) -> DataFrame:
@@ -329,7 +333,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, levels, threshold: float) -> D
     def verify(rows):
         for batch in rows:
             first, second = batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()
-            for a, b in text.row_groups(first):
+            for a, b in text.size_groups(len(x) + len(y) for x, y in zip(first, second)):
                 alike = similarity(first[a:b], second[a:b], levels.value) >= threshold - 1e-9
                 yield batch.select(["a", "b"]).slice(a, b - a).filter(pa.array(alike))
 

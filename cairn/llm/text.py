@@ -7,7 +7,7 @@ slices, so the temporary arrays stay small while every character is read.
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 #: Characters that one NumPy pass handles at most (a single longer word is kept whole).
 SLICE_CHARS = 1 << 21
+#: Characters that are hashed in one pass; each needs up to 60 bytes of memory.
+HASHED_CHARS = 1 << 19
 
 #: Code points from here on are unassigned or private, apart from variation selectors.
 _ASSIGNED = 0x32400
@@ -50,14 +52,19 @@ def keep_rows(docs: DataFrame, kept: Callable[[list[str]], np.ndarray]) -> DataF
 
 def row_groups(texts: list[str], limit: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
     """Ranges of neighbouring rows that together hold about ``limit`` characters."""
-    start = size = 0
-    for i, t in enumerate(texts):
-        size += len(t)
-        if size >= limit:
-            yield start, i + 1
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
+    return size_groups(map(len, texts), limit)
+
+
+def size_groups(sizes: Iterable[int], limit: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbouring rows whose sizes add up to about ``limit``."""
+    start, total, end = 0, 0, 0
+    for end, size in enumerate(sizes, 1):
+        total += size
+        if total >= limit:
+            yield start, end
+            start, total = end, 0
+    if start < end:
+        yield start, end
 
 
 @lru_cache(maxsize=1)
@@ -132,7 +139,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def hash_words(texts: list[str], tables=None, limit: int = SLICE_CHARS):
+def hash_words(texts: list[str], tables=None, limit: int = HASHED_CHARS):
     """(hash, row, length) of every word of ``texts``, in order.
 
     ``tables`` is ``folded_words()`` (letters, digits and marks, lower case;
