@@ -40,7 +40,7 @@ _PART = 1 << 15
 
 #: Texts of a band that a join pairs at most. Larger bands are compared in blocks of about ``BLOCK`` texts
 #: or ``BLOCK_SHINGLES`` shingles, whichever is reached first.
-SMALL, BLOCK, BLOCK_SHINGLES = 8, 4096, 1_000_000
+SMALL, BLOCK, BLOCK_SHINGLES = 8, 2048, 500_000
 
 #: Weight of a shingle that every document has, relative to one that a single document has. Keeps
 #: copies alike that differ in rare words while their common text is found in many documents.
