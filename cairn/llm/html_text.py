@@ -45,17 +45,28 @@ _NOISE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising"
                 "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pager",
                 "pagination", "popup", "promo", "related", "reply", "replies", "search", "share", "sharing", "sidebar",
                 "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Words that say where a marked thing stands or how it is built. With any other word beside the mark, as in
+#: menu-planning, the name may as well tell what a section is about.
+_LAYOUT_WORDS = {"area", "article", "articles", "bar", "block", "body", "bottom", "box", "btn", "button", "buttons", "card",
+                 "container", "content", "count", "entry", "footer", "form", "global", "group", "header", "icon", "icons", "inner",
+                 "item", "items", "left", "link", "links", "list", "main", "media", "meta", "mobile", "outer", "page", "panel",
+                 "post", "posts", "primary", "right", "row", "secondary", "section", "site", "slot", "text", "thread", "title",
+                 "top", "unit", "user", "wrap", "wrapper"}
 #: What follows these in a class name is a property of the element, not what it is.
 _STATE_WORDS = {"has", "is", "no", "with", "without"}
 #: Letters that make a block running text.
 _PARAGRAPH = 80
+#: A section of an article has few links, and at least this share of the article's letters per tag.
+_SECTION_DENSITY, _SECTION_LINKS = 0.4, 0.25
 
 
-def _is_noise(tag: str, attributes: str, in_article: bool) -> bool:
+def _is_noise(tag: str, attributes: str, in_article: bool) -> bool | None:
+    """Whether an element is marked as noise; None if only a word in the name of an article's section says so."""
     if tag in _NOISE or tag == "header" and not in_article:
         return True
     if tag in ("html", "body", "article", "main") or not attributes:
         return False
+    doubtful = False
     for name, value in _NAMES.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true":
@@ -65,11 +76,13 @@ def _is_noise(tag: str, attributes: str, in_article: bool) -> bool:
                 return True
             continue
         for one in value.split():
-            words = re.split(r"[^a-z]+", one)
+            words = [word for word in re.split(r"[^a-z]+", one) if len(word) > 1]
             named = next((k for k, word in enumerate(words) if word in _STATE_WORDS), len(words))  # page-with-sidebar is a page
             if _NOISE_WORDS.intersection(words[:named]) and not (in_article and "header" in words):
-                return True
-    return False
+                if not in_article or _NOISE_WORDS.union(_LAYOUT_WORDS).issuperset(words[:named]):
+                    return True
+                doubtful = True
+    return None if doubtful else False
 
 
 class _Page:
@@ -78,7 +91,10 @@ class _Page:
     def __init__(self, source: str):
         self.tags, self.parents, self.ends, self.noise = ["#root"], [0], [0], [False]
         self.texts: list[tuple[int, int, str]] = []  # (element, block, text)
+        self._doubtful: list[tuple[int, int]] = []  # (element, article around it)
         self._block, self._open = 0, [0]
+        self._depths: dict[str, list[int]] = {}  # where open elements of a tag stand in _open
+        self._open_blocks: list[int] = []  # where open block elements stand there
         at, size = 0, len(source)
         last = source.rfind(">")
         while at < size:
@@ -105,8 +121,23 @@ class _Page:
         self.linked = [False] * len(self.tags)
         for i in range(1, len(self.tags)):
             self.linked[i] = self.linked[self.parents[i]] or self.tags[i] == "a"
+        if self._doubtful:
+            self._settle_doubts()
         self._spread_noise()
 
+    def _settle_doubts(self) -> None:
+        """A section with a name like menu-planning is noise only if its density or links say so, too."""
+        n = len(self.tags)
+        plain, links = [0] * n, [0] * n
+        for i, _, value in self.texts:
+            (links if self.linked[i] else plain)[i] += len("".join(value.split()))
+        for i in range(n - 1, 0, -1):
+            plain[self.parents[i]] += plain[i]
+            links[self.parents[i]] += links[i]
+        for i, article in self._doubtful:
+            density, usual = (plain[k] / (self.ends[k] - k) for k in (i, article))
+            self.noise[i] = density < _SECTION_DENSITY * usual or links[i] > _SECTION_LINKS * (plain[i] + links[i])
+
     def _spread_noise(self) -> None:
         """All below an element marked as noise is noise, unless the element is a wrapper around the article.
 
@@ -157,37 +188,46 @@ class _Page:
         elif tag in _ENDS:
             self._end_open(*_ENDS[tag])
         parent = self._open[-1]
-        in_article = any(self.tags[i] in ("article", "main") for i in self._open) if tag == "header" or "header" in attributes else False
+        article = self._nearest(("article", "main"))
+        noise = _is_noise(tag, attributes, article > 0)
+        if noise is None:
+            self._doubtful.append((len(self.tags), self._open[article]))
         self.tags.append(tag)
         self.parents.append(parent)
         self.ends.append(len(self.tags))
-        self.noise.append(_is_noise(tag, attributes, in_article))
+        self.noise.append(bool(noise))
         if tag not in _VOID:
+            self._depths.setdefault(tag, []).append(len(self._open))
+            if tag in _BLOCK:
+                self._open_blocks.append(len(self._open))
             self._open.append(len(self.tags) - 1)
 
+    def _nearest(self, tags) -> int:
+        """Where the innermost open element of ``tags`` stands in ``_open``, 0 if there is none."""
+        return max((self._depths[tag][-1] for tag in tags if self._depths.get(tag)), default=0)
+
     def _end_open(self, ended: set[str], fence: set[str]) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            tag = self.tags[self._open[depth]]
-            if tag in ended:
-                self._pop(depth)
-                if len(ended) == 1:
-                    return
-            elif tag in fence:
+        closed = self._nearest(fence)
+        while (depth := self._nearest(ended)) > closed:
+            self._pop(depth)
+            if len(ended) == 1:
                 return
 
     def _pop(self, depth: int) -> None:
         for i in self._open[depth:]:
             self.ends[i] = len(self.tags)
+            self._depths[self.tags[i]].pop()
+        while self._open_blocks and self._open_blocks[-1] >= depth:
+            self._open_blocks.pop()
         del self._open[depth:]
 
     def _close(self, tag: str) -> None:
         if tag in _BLOCK:
             self._block += 1
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self.tags[self._open[depth]] == tag:
-                return self._pop(depth)
-            if tag not in _BLOCK and self.tags[self._open[depth]] in _BLOCK:
-                return  # a stray inline end tag does not close the block around it
+        depth = self._nearest((tag,))
+        # A stray inline end tag does not close the block around it.
+        if depth and (tag in _BLOCK or not self._open_blocks or self._open_blocks[-1] < depth):
+            self._pop(depth)
 
 
 def _densities(page: _Page) -> list[float]:

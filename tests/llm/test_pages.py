@@ -1,5 +1,7 @@
 """Main text of made-up pages."""
 
+import time
+
 from cairn.llm import html_text
 
 PAGE = """<html><head><title>Menu</title><style>p{}</style></head><body class="no-sidebar"><div id="wrap">
@@ -44,6 +46,31 @@ def test_wrappers_around_the_article_are_not_noise():
         assert html_text.main_text(page).split("\n\n") == texts
 
 
+def test_sections_named_after_their_subject_stay():
+    # Made-up article: class names hold words that also mark menus, adverts and comments.
+    names = ["related-work", "social-history", "menu-planning", "search-results", "ad-hoc-queries", "comment-analysis"]
+    prose = {name: f"This part is about {name} and says so in a sentence of usual length." for name in names}
+    sections = "".join(f"<section class='{name}'><h2>About</h2><p>{x}</p></section>" for name, x in prose.items())
+    noise = ("<div class=comments><div class='comment-7'><p>I agree with every word of this long article, thank you.</p></div></div>"
+             "<div class='related-posts'><a href=x>Another article with a long headline to click on</a></div>"
+             "<div class='menu-main-en'><ul><li><a href=x>Home</a><li><a href=y>All of our other pages</a></ul></div>"
+             "<div class='banner-spring'><b>Sale</b> <i>now</i></div>")
+    for outer in ("article", "main"):
+        page = f"<body><nav>Menu</nav><{outer}><h1>Title</h1>{sections}{noise}</{outer}></body>"
+        assert html_text.main_text(page).split("\n\n") == ["Title", *[x for p in prose.values() for x in ("About", p)]]
+
+
+def test_time_grows_with_the_page_when_tags_stay_open():
+    def seconds(n):
+        page = "<article>" + "<b>" * n + "<p>word</p>" * n + "<i>" * n + "<li>x</li>" * n
+        began = time.process_time()
+        assert html_text.main_text(page).count("word") == n
+        return time.process_time() - began
+
+    seconds(100)
+    assert seconds(16000) < 10 * max(seconds(4000), 0.01)  # 16 times as long if it grew with the square
+
+
 def test_broken_and_odd_pages(spark):
     made = {1: None, 2: "", 3: "plain & simple < text", 4: "<p>a<br>b</p><p><b>c", 5: "<script>x", 6: "<div>" * 3000 + "deep",
             7: "<article><p>" + "long " * 50000 + "</article><p class=ad>buy"}
