@@ -48,12 +48,12 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every document, learned from the labelled ones outside the held-out quarter."""
+    """The language of every document and of the passages in it, learned from the labelled ones outside the held-out quarter."""
     docs = _table(spark, data_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     model = language_id.train(docs.where(~held_out))
-    found = language_id.identify(docs, model, with_spans=False)
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    found = language_id.identify(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
 
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:

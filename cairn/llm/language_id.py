@@ -165,7 +165,8 @@ def best_path(scores: np.ndarray, rows: np.ndarray, penalty: float) -> np.ndarra
     order = np.argsort(-lengths, kind="stable")
     first, lengths = first[order], lengths[order]
     longer = np.searchsorted(-lengths, -np.arange(int(lengths.max(initial=0))), side="left")  # rows with a word t
-    switched, source = np.zeros((n, k), bool), np.zeros(n, np.uint8)
+    language = np.min_scalar_type(max(k - 1, 0))
+    switched, source = np.zeros((n, k), bool), np.zeros(n, language)
     total = np.zeros((len(first), k), np.float32)
     for t, m in enumerate(longer):
         at = first[:m] + t
@@ -176,7 +177,7 @@ def best_path(scores: np.ndarray, rows: np.ndarray, penalty: float) -> np.ndarra
             switched[at], source[at] = now < jump, best
             now = np.maximum(now, jump)
         total[:m] = now + scores[at]
-    path, state = np.zeros(n, np.uint8), total.argmax(axis=1)
+    path, state = np.zeros(n, language), total.argmax(axis=1)
     for t in range(len(longer) - 1, -1, -1):
         m = longer[t]
         at = first[:m] + t

@@ -3,7 +3,8 @@
 A document stays if no rule rejects it, so the rules may run in any order and
 stop at the first rejection. Their cost and the share that they reject are
 measured on a sample, and the rule that rejects most per second runs first. The
-sample decides the order alone, never a verdict.
+sample decides the order alone, never a verdict. Counts are made when a rule
+first asks for them, so a rejected text is spared the dear ones.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,38 +24,38 @@ from cairn.llm import text
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
+#: Characters of a sampled text that rules are timed on.
+SAMPLE_CHARS = 1 << 14
+
+
 class Rule(NamedTuple):
-    """``rejects`` takes (texts, counts) of some documents and returns a boolean array."""
+    """``rejects`` takes (texts, counts) of some documents and returns a boolean array. ``counts`` has ``COUNTS`` as arrays."""
 
     name: str
-    rejects: Callable[[list[str], pd.DataFrame], np.ndarray]
+    rejects: Callable[[list[str], Counts], np.ndarray]
 
 
-def _share(texts: list[str], of: Callable[[str], float]) -> np.ndarray:
-    return np.fromiter((of(t) for t in texts), float, len(texts))
+class Counts:
+    """``COUNTS`` of some texts, each made when first asked for. Words are what ASCII white space separates."""
 
+    def __init__(self, texts: list[str], known: dict[str, np.ndarray] | None = None):
+        self.texts, self._known = texts, known or {}
 
-def _upper(value: str) -> float:
-    """Words in capitals, of all words."""
-    words = value.split()
-    return sum(map(str.isupper, words)) / max(len(words), 1)
+    def __getattr__(self, name: str) -> np.ndarray:
+        if name not in _COUNT:
+            raise AttributeError(name)
+        if name not in self._known:
+            self._known[name] = _COUNT[name](self.texts)
+        return self._known[name]
 
-
-#: Marks of junk: symbols or bars between words, shouting, copied lines, no real words.
-RULES = (
-    Rule("symbols", lambda texts, c: (c.n_symbols > 0.1 * c.n_words).to_numpy()),
-    Rule("word_length", lambda texts, c: ((c.word_chars < 2 * c.n_words) | (c.word_chars > 25 * c.n_words)).to_numpy()),
-    Rule("shouting", lambda texts, c: _share(texts, lambda t: t.count("!")) > 0.3 * c.n_words.to_numpy()),
-    Rule("repeated_lines", lambda texts, c: c.n_dup_lines.to_numpy() > 0.5 * (1 + _share(texts, lambda t: t.count("\n")))),
-    Rule("capitals", lambda texts, c: _share(texts, _upper) > 0.5),
-)
+    def only(self, kept: np.ndarray) -> Counts:
+        """The counts of the texts that ``kept`` marks."""
+        return Counts([t for t, k in zip(self.texts, kept) if k], {name: c[kept] for name, c in self._known.items()})
 
 
-def count(texts: list[str]) -> pd.DataFrame:
-    """``COUNTS`` of each text. Words are what ASCII white space separates."""
-    words, rows, lengths = text.hash_words(texts, text.spaced_words())
-    n = len(texts)
-    n_words = np.bincount(rows, minlength=n)
+def _repeated_words(texts: list[str]) -> np.ndarray:
+    """Words in runs of three that a text has more than once."""
+    words, rows, _ = text.hash_words(texts, text.spaced_words())
     runs, first = text.windows(words, rows, 3)
     keys = text.mixed(runs ^ text.mixed(rows[first].astype(np.uint64)))  # the same words in another text differ
     order = np.argsort(keys)
@@ -65,61 +65,86 @@ def count(texts: list[str]) -> pd.DataFrame:
     covered = np.zeros(len(words) + 2, bool)
     for j in range(3):
         covered[twice + j] = True
-    repeated = []
-    for t in texts:
-        lines = [line for line in t.split("\n") if line.strip(" \t\r\x0b\x0c")]
-        repeated.append(len(lines) - len(set(lines)))
-    return pd.DataFrame({
-        "n_words": n_words, "word_chars": np.bincount(rows, lengths, n).astype(np.int64),
-        "n_symbols": [sum(map(t.count, "#*$%&|<>")) for t in texts], "n_dup_lines": repeated,
-        "n_repeat_words": np.bincount(rows[covered[:-2]], minlength=n)})
+    return np.bincount(rows[covered[:-2]], minlength=len(texts))
+
+
+def _repeated_lines(value: str) -> int:
+    lines = [line for line in value.split("\n") if line.strip(" \t\r\x0b\x0c")]
+    return len(lines) - len(set(lines))
+
+
+def _each(of: Callable[[str], int]) -> Callable[[list[str]], np.ndarray]:
+    return lambda texts: np.fromiter(map(of, texts), np.int64, len(texts))
+
+
+_COUNT = {
+    "n_words": _each(lambda t: len(t.encode("utf-8", "surrogatepass").split())),  # bytes split at ASCII white space only
+    "word_chars": _each(lambda t: len(t) - sum(map(t.count, " \t\n\r\x0b\x0c"))),
+    "n_symbols": _each(lambda t: sum(map(t.count, "#*$%&|<>"))),
+    "n_dup_lines": _each(_repeated_lines),
+    "n_repeat_words": _repeated_words,
+}
 
 
-def base_failed(counts: pd.DataFrame, min_words: int = 50, max_repeated_pct: int = 50) -> np.ndarray:
-    """Too short, or mostly word runs that the text repeats."""
-    return ((counts.n_words < min_words) | (100 * counts.n_repeat_words > max_repeated_pct * counts.n_words)).to_numpy()
+def _share(texts: list[str], of: Callable[[str], float]) -> np.ndarray:
+    return np.fromiter((of(t) for t in texts), float, len(texts))
+
+
+def _upper(value: str) -> float:
+    """Words in capitals, of all words."""
+    words = value.split()
+    return sum(map(str.isupper, words)) / max(len(words), 1)
+
+
+#: Marks of junk: symbols or bars between words, shouting, copied lines, no real words.
+RULES = (
+    Rule("symbols", lambda texts, c: c.n_symbols > 0.1 * c.n_words),
+    Rule("word_length", lambda texts, c: (c.word_chars < 2 * c.n_words) | (c.word_chars > 25 * c.n_words)),
+    Rule("shouting", lambda texts, c: _share(texts, lambda t: t.count("!")) > 0.3 * c.n_words),
+    Rule("repeated_lines", lambda texts, c: c.n_dup_lines > 0.5 * (1 + _share(texts, lambda t: t.count("\n")))),
+    Rule("capitals", lambda texts, c: _share(texts, _upper) > 0.5),
+)
+
+
+#: What every document must pass: long enough, and not mostly word runs that it repeats.
+BASE_RULES = (
+    Rule("short", lambda texts, c: c.n_words < 50),
+    Rule("repeated_runs", lambda texts, c: 100 * c.n_repeat_words > 50 * c.n_words),
+)
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 1000) -> list[Rule]:
     """``rules``, those that reject most documents per second first.
 
-    Measured on ``sample_rows`` rows at most. Equal rules keep their order.
+    Measured on the first ``SAMPLE_CHARS`` characters of ``sample_rows`` rows at
+    most; Spark reads only as many partitions as hold them. A rule's time
+    includes the counts that it needs. Equal rules keep their order.
     """
-    def measure(rows):
-        for batch in rows:
-            texts = batch.column("text").to_pylist()
-            counts = count(texts)
-            seconds, rejected = [], []
-            for rule in rules:
-                began = time.perf_counter()
-                rejected.append(int(rule.rejects(texts, counts).sum()))
-                seconds.append(time.perf_counter() - began)
-            yield pa.RecordBatch.from_pydict({"rule": list(range(len(rules))), "seconds": seconds, "rejected": rejected})
-
-    sample = text.id_and_text(docs).limit(sample_rows)
-    rows = (sample.mapInArrow(measure, "rule long, seconds double, rejected long")
-            .groupBy("rule").agg(F.sum("seconds").alias("s"), F.sum("rejected").alias("n")).collect())
-    gain = {r["rule"]: r["n"] / max(r["s"], 1e-9) for r in rows}
-    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -gain.get(i, 0))]
-
-
-def verdicts(texts: list[str], ordered: Sequence[Rule]) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
-    """Counts, base_failed and kept of each text. A rule sees only what earlier ones left."""
-    counts = count(texts)
-    failed = base_failed(counts)
-    left = np.flatnonzero(~failed)
+    sample = docs.select(F.substring(F.coalesce("text", F.lit("")), 1, SAMPLE_CHARS).alias("text")).limit(sample_rows)
+    texts = [r["text"] for r in sample.collect()]
+    gain = {}
+    for rule in rules:
+        began = time.perf_counter()
+        rejected = int(rule.rejects(texts, Counts(texts)).sum())
+        gain[rule.name] = rejected / max(time.perf_counter() - began, 1e-9)
+    return sorted(rules, key=lambda rule: -gain[rule.name])
+
+
+def passed(counts: Counts, ordered: Sequence[Rule]) -> np.ndarray:
+    """Whether no rule rejects a text. A rule sees only what earlier ones left."""
+    kept = np.ones(len(counts.texts), bool)
     for rule in ordered:
-        if len(left):
-            left = left[~rule.rejects([texts[i] for i in left], counts.iloc[left])]
-    kept = np.zeros(len(texts), bool)
-    kept[left] = True
-    return counts, failed, kept
+        if counts.texts:
+            good = ~rule.rejects(counts.texts, counts)
+            kept[kept] = good
+            counts = counts.only(good)
+    return kept
 
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 1000) -> DataFrame:
-    """``docs`` without the rows that ``judge`` does not keep."""
-    ordered = order_rules(docs, rules, sample_rows)
-    return text.keep_rows(docs, lambda texts: verdicts(texts, ordered)[2])
+    """``docs`` without the rows that ``judge`` does not keep; a null text goes."""
+    ordered = order_rules(docs, (*BASE_RULES, *rules), sample_rows)
+    return text.keep_rows(docs, lambda texts: passed(Counts(texts), ordered))
 
 
 _VERDICT = pa.schema([("doc_id", pa.int64()), *((c, pa.int64()) for c in COUNTS), ("base_failed", pa.bool_()),
@@ -138,9 +163,12 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 100
         for batch in rows:
             ids, texts = batch.column("doc_id"), batch.column("text").to_pylist()
             for a, b in text.row_groups(texts):
-                counts, failed, kept = verdicts(texts[a:b], ordered)
-                yield text.batch({"doc_id": ids[a:b], **{c: counts[c] for c in COUNTS}, "base_failed": failed,
-                                  "kept": kept}, _VERDICT)
+                counts = Counts(texts[a:b])
+                found = {c: getattr(counts, c) for c in COUNTS}
+                kept = passed(counts, BASE_RULES)
+                failed = ~kept
+                kept[kept] = passed(counts.only(kept), ordered)
+                yield text.batch({"doc_id": ids[a:b], **found, "base_failed": failed, "kept": kept}, _VERDICT)
 
     return text.id_and_text(docs).mapInArrow(
         judged, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, kept boolean")
