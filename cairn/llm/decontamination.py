@@ -1,7 +1,8 @@
 """Finds benchmark items inside training documents.
 
 An item leaks if a document contains at least ``threshold`` of its distinct
-five-word shingles, wherever they stand. Items are partitioned by size; each
+five-word shingles, wherever they stand. A shorter item is one shingle of all
+its words. Items are partitioned by size; each
 keeps as MinHash sketch its smallest shingle hashes, one more than an item of
 its partition can miss and still leak. So every leaking document has a hash of
 the sketch, however long it is, and looking up each document's shingles among
@@ -24,24 +25,27 @@ from cairn.llm import text
 #: Shingles of benchmark items that a task holds at once.
 BLOCK_SHINGLES = 4_000_000
 
-_ITEM = pa.schema([("item_id", pa.int64()), ("shingles", pa.list_(pa.int64())), ("size", pa.int64())])
+_ITEM = pa.schema([("item_id", pa.int64()), ("shingles", pa.list_(pa.int64())), ("size", pa.int64()),
+                   ("words", pa.int64())])
 _LEAK = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("containment", pa.float64())])
 LEAKS = "doc_id long, item_id long, containment double"
 
 
 def item_shingles(items: DataFrame, words: int = 5) -> DataFrame:
-    """``items`` (item_id, text) with their distinct shingles, smallest hash first. Shorter items have none and go."""
+    """``items`` (item_id, text) with their distinct shingles, smallest hash first, and the words in each. Items without words go."""
     def shingle(rows):
         for batch in rows:
             ids, texts = batch.column("item_id").to_pylist(), batch.column("text").to_pylist()
             h, row, _ = text.hash_words(texts)
-            g, first = text.windows(h, row, words)
+            g, first = text.windows(h, row, words, short=True)
+            n_words = np.bincount(row, minlength=len(texts))
             starts = np.flatnonzero(np.diff(row[first], prepend=-1))
             sets = [np.unique(s).view(np.int64) for s in np.split(g, starts[1:])] if len(g) else []
-            yield text.batch({"item_id": [ids[i] for i in row[first[starts]]], "shingles": sets,
-                              "size": [len(s) for s in sets]}, _ITEM)
+            found = row[first[starts]]
+            yield text.batch({"item_id": [ids[i] for i in found], "shingles": sets, "size": [len(s) for s in sets],
+                              "words": np.minimum(n_words[found], words)}, _ITEM)
 
-    return text.id_and_text(items, "item_id").mapInArrow(shingle, "item_id long, shingles array<long>, size long")
+    return text.id_and_text(items, "item_id").mapInArrow(shingle, "item_id long, shingles array<long>, size long, words long")
 
 
 def sketch_size(size: int, threshold: float) -> int:
@@ -66,9 +70,9 @@ def _blocks(spark: SparkSession, items: DataFrame) -> Iterator[list]:
 class _Search:
     """Looks for the items of one block in texts. Broadcast once, it serves all tasks."""
 
-    def __init__(self, block: list, threshold: float, words: int):
+    def __init__(self, block: list, threshold: float):
         self.item_ids = [r["item_id"] for r in block]
-        self._threshold, self._words = threshold, words
+        self._threshold, self._words = threshold, sorted({r["words"] for r in block})
         sets = [np.asarray(r["shingles"], np.int64).view(np.uint64) for r in block]
         self._sizes = np.asarray([len(s) for s in sets])
         self._sketches = np.unique(np.concatenate([np.sort(s)[:sketch_size(len(s), threshold)] for s in sets]))
@@ -81,7 +85,7 @@ class _Search:
     def leaks(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(text, item, containment) of every leak."""
         h, row, _ = text.hash_words(texts)
-        g, first = text.windows(h, row, self._words)
+        g, first = map(np.concatenate, zip(*(text.windows(h, row, words) for words in self._words)))
         near = np.flatnonzero(self._maybe[g & np.uint64(len(self._maybe) - 1)])
         near = near[np.isin(g[near], self._sketches)]
         candidate = np.zeros(len(texts), bool)
@@ -100,19 +104,19 @@ class _Search:
         return doc[leak], item[leak], share[leak]
 
 
-def _searches(spark: SparkSession, items: DataFrame, threshold: float, words: int) -> Iterator:
-    """Broadcast searches that together cover all items."""
-    shingled = session.materialise(item_shingles(items, words), "benchmark-shingles")
+def _searches(spark: SparkSession, items: DataFrame, threshold: float, words: int, least_words: int = 1) -> Iterator:
+    """Broadcast searches that together cover all items of ``least_words`` words or more."""
+    shingled = session.materialise(item_shingles(items, words).where(F.col("words") >= least_words), "benchmark-shingles")
     for block in _blocks(spark, shingled):
-        yield spark.sparkContext.broadcast(_Search(block, threshold, words))
+        yield spark.sparkContext.broadcast(_Search(block, threshold))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains: doc_id, item_id, containment.
 
     ``docs`` has doc_id and text, ``items`` item_id and text. Items are compared
-    with all documents in blocks that a task can hold. Null texts and items of
-    fewer than ``words`` words never match; documents that share an id are
+    with all documents in blocks that a task can hold. An item of fewer than
+    ``words`` words leaks where a document has them in a row. Null texts and items without words never match; documents that share an id are
     compared each; equal items are reported each; other columns are ignored.
     """
     def of(shared):
@@ -131,7 +135,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, words:
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
-    """``docs`` without the rows that contain an item, see ``find_leaks``."""
+    """``docs`` without the rows that contain an item of ``words`` words or more, see ``find_leaks``.
+
+    Shorter items, such as "true or false", stand in many texts that have
+    nothing to do with the benchmark, so they drop none. Rows with a null or
+    empty text stay; an empty benchmark drops nothing.
+    """
     def clean(shared):
         def kept(texts):
             out = np.ones(len(texts), bool)
@@ -139,6 +148,6 @@ def drop_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, words:
             return out
         return kept
 
-    for shared in _searches(docs.sparkSession, items, threshold, words):
+    for shared in _searches(docs.sparkSession, items, threshold, words, least_words=words):
         docs = text.keep_rows(docs, clean(shared))
     return docs
