@@ -100,6 +100,6 @@ class ChunkEncoder:
 
 
 @lru_cache(maxsize=2)
-def chunk_encoder(tokenizer_file: str) -> ChunkEncoder:
-    """One encoder per Python worker, kept between tasks."""
-    return ChunkEncoder(tokenizer_file)
+def chunk_encoder(tokenizer_file: str, max_chunks: int = 700_000) -> ChunkEncoder:
+    """One encoder per Python worker, kept between tasks. It holds twice ``max_chunks`` at most, each about 400 bytes."""
+    return ChunkEncoder(tokenizer_file, max_chunks)

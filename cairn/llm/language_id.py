@@ -67,7 +67,7 @@ def _letters() -> tuple[np.ndarray, np.ndarray]:
 def _triples(texts: list[str]):
     """For each slice of the texts: word rows, starts in their text, lengths, scripts; slots; first slot of each word."""
     letter, script = _letters()
-    for rows, parts, offsets in text.slices(texts):
+    for rows, parts, offsets in text.slices(texts, text.HASHED_CHARS):
         cps = np.frombuffer("\n".join(parts).encode("utf-32-le", "surrogatepass"), np.uint32)
         char = np.concatenate([[0], letter[cps], [0]]).astype(np.uint64)
         inside = char > 0

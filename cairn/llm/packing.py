@@ -94,7 +94,8 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int
     return slots
 
 
-def cut(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2, keep_ids: bool = True) -> DataFrame:
+def cut(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2, keep_ids: bool = True,
+        max_chunks: int = 700_000) -> DataFrame:
     """Tokens of every document, ended by ``end_id`` and cut where they exceed ``capacity``.
 
     Only the first piece of a long document is shorter than the capacity.
@@ -102,11 +103,11 @@ def cut(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int
     stored before it is used twice.
     """
     def pieces(rows):
-        encoder, end = chunk_encoder(tokenizer_file), np.asarray([end_id], "<u4").tobytes()
+        encoder, end = chunk_encoder(tokenizer_file, max_chunks), np.asarray([end_id], "<u4").tobytes()
         part, seen = TaskContext.get().partitionId(), defaultdict(int)
         for batch in rows:
             doc_ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
-            for a, b in text.row_groups(texts):
+            for a, b in text.row_groups(texts, text.HASHED_CHARS):
                 out = {name: [] for name in _PIECE.names}
                 for doc_id, data in zip(doc_ids[a:b], encoder.encode(texts[a:b])):
                     data += end
@@ -125,7 +126,8 @@ def cut(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int
     return text.id_and_text(docs).mapInArrow(pieces, _COLUMNS)
 
 
-def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2, keep_ids: bool = True) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2, keep_ids: bool = True,
+         max_chunks: int = 700_000) -> DataFrame:
     """Pack every document of ``docs`` (doc_id, text) into sequences of ``capacity`` tokens at most.
 
     One row per piece: doc_id, piece (from 0), start (tokens of its document
@@ -133,9 +135,10 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int
     with ``keep_ids``, the ids. Pieces follow each other without gaps. A null
     text is empty and yields one piece with ``end_id`` alone; repeated rows are
     packed each; an empty table gives no rows; other columns are ignored.
+    ``max_chunks`` bounds the memory for text chunks whose ids a task keeps.
     """
     spark = docs.sparkSession
-    pieces = session.materialise(cut(docs, tokenizer_file, capacity, end_id, keep_ids), "pieces")
+    pieces = session.materialise(cut(docs, tokenizer_file, capacity, end_id, keep_ids, max_chunks), "pieces")
     per_part = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     counts = {r["length"]: r["n"] for r in per_part.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     slots = spark.createDataFrame(plan(counts, capacity), SLOTS)
