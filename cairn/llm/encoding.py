@@ -62,7 +62,7 @@ class ChunkEncoder:
         if len(self._ids) + len(new) > self._max_chunks:
             self._older, self._ids = self._ids, {}
             new = chunks
-        used = new.intersection(self._older)
+        used = [c for c in new if c in self._older]  # set.intersection would walk the whole older cache
         self._ids.update(zip(used, map(self._older.__getitem__, used)))
         new = new.difference(used)
         after_space, after_feed = [], []
