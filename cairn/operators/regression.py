@@ -56,7 +56,8 @@ def linear_fit(train: DataFrame, max_iter: int = 1000):
     Returns ``[intercept, b1, ..., bp]`` in original units (non-finite as None).
     The normal-equation solver aggregates X'X in one distributed pass. Where a
     feature is a sum of others it iterates on that matrix, without reading the
-    rows again, until the error stops falling.
+    rows again, until the error stops falling. Tables of more than 4096 features,
+    for which X'X grows too large, are fitted by passes over the rows instead.
     """
     width = train.agg(F.max(F.size("features")).alias("p"),
                       F.max(F.when(non_finite_row(), 1).otherwise(0)).alias("bad")).first()
@@ -65,7 +66,7 @@ def linear_fit(train: DataFrame, max_iter: int = 1000):
         return [None] * ((width["p"] or 0) + 1)
     lr = LinearRegression(
         featuresCol=VEC, labelCol="label", maxIter=max_iter, regParam=0.0,
-        elasticNetParam=0.0, fitIntercept=True, standardization=True, solver="normal",
+        elasticNetParam=0.0, fitIntercept=True, standardization=True, solver="auto",
     )
     model = lr.fit(with_vectors(train))
     if model.summary.totalIterations >= max_iter:

@@ -252,20 +252,27 @@ def time_fits(p: Prepared, clusters: int, trees: int, seed: int = 42) -> float:
     return time.perf_counter() - t0
 
 
+#: Rows that one task of the timing sweep holds at most.
+SWEEP_TASK_ROWS = 1_000_000
+
+
 def benchmark_sweep(df: DataFrame, clusters: int, trees: int, cores=(1, 2, 4, 8),
                     seed: int = 42) -> DataFrame:
-    """Time the three fits with the rows spread over 1, 2, 4 and 8 partitions.
+    """Time the three fits with the rows spread over 1, 2, 4 and 8 shares of partitions.
 
     The partition count bounds how many tasks each fit stage runs at once, so
-    it plays the part of the core count. Speedup and efficiency are derived
-    from the one-partition time as in the run log.
+    it plays the part of the core count. A share is one partition, or on larger
+    tables as many as keep ``SWEEP_TASK_ROWS`` rows or fewer in each, so no task
+    ever holds the whole table. Speedup and efficiency are derived from the
+    one-share time as in the run log.
     """
     spark = df.sparkSession
     p = prepared(df, None, seed, keep=())
     rows = []
     try:
+        share = max(1, -(-p.rows.count() // SWEEP_TASK_ROWS))
         for n in cores:
-            spread = Prepared(p.roles, materialise(p.rows.repartition(n), "spread"))
+            spread = Prepared(p.roles, materialise(p.rows.repartition(n * share), "spread"))
             rows.append((n, time_fits(spread, clusters, trees, seed)))
     finally:
         p.release()

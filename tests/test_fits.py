@@ -1,8 +1,10 @@
 """Model fits against direct solutions, on input that is hard for them."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from cairn.operators import clustering, grouped, regression
+from cairn.operators import clustering, grouped, grouped_kmeans, regression
+from cairn.plans import analysis
 
 
 def rows_of(spark, x, y, groups=None):
@@ -34,8 +36,8 @@ def test_grouped_kmeans_ends_at_the_means_of_its_points(spark):
     points = np.round(random.uniform(0, 100, (3000, 2)), 3)  # evenly spread: slow to settle
     table = spark.createDataFrame([("a", p.tolist()) for p in points] + [("b", [1.0, 1.0]), ("b", [5.0, 1.0])],
                                   "key string, point array<double>")
-    k = spark.createDataFrame([("a", 6), ("b", 2)], "key string, k int")
-    found = {r["key"]: np.asarray(r["centres"]) for r in grouped.kmeans_fit(table, "key", k).collect()}
+    k = spark.createDataFrame([("a", [6]), ("b", [2])], "key string, ks array<int>")
+    found = {r["key"]: np.asarray(r["centres"]) for r in grouped_kmeans.kmeans_fit(table, "key", k).collect()}
     nearest = ((points[:, None] - found["a"]) ** 2).sum(axis=2).argmin(axis=1)
     for i, centre in enumerate(found["a"]):
         assert np.abs(points[nearest == i].mean(axis=0) - centre).max() < 1e-6
@@ -48,3 +50,26 @@ def test_whole_table_kmeans_ends_at_the_means_of_its_points(spark):
     centres = np.asarray(clustering.kmeans_fit(table, 5))
     nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
     assert max(np.abs(points[nearest == i].mean(axis=0) - c).max() for i, c in enumerate(centres)) < 1e-6
+
+
+def test_linear_fit_of_more_features_than_a_matrix_takes(spark):
+    random = np.random.default_rng(5)
+    x = np.zeros((60, 4200))
+    x[:, :3] = random.normal(0, 1, (60, 3))
+    coefs = regression.linear_fit(rows_of(spark, x, 4 + x[:, :3] @ [1.0, -2.0, 3.0]))
+    assert np.allclose(coefs[:4], [4, 1, -2, 3], atol=1e-3) and not any(coefs[4:])
+
+
+def test_timing_sweep_splits_tables_too_large_for_a_task(spark, monkeypatch):
+    seen = []
+
+    def note(p, clusters, trees, seed):
+        seen.append([r["n"] for r in p.rows.groupBy(F.input_file_name()).agg(F.count("*").alias("n")).collect()])
+        return 1.0
+
+    monkeypatch.setattr(analysis, "SWEEP_TASK_ROWS", 100)
+    monkeypatch.setattr(analysis, "time_fits", note)
+    table = spark.range(250).select(F.col("id").cast("double").alias("a"), (F.col("id") * 2).cast("double").alias("b"))
+    found = analysis.benchmark_sweep(table, 2, 2, cores=(1, 2)).collect()
+    assert [len(n) for n in seen] == [3, 6] and all(sum(n) == 250 and max(n) <= 100 for n in seen)
+    assert [(r["cores"], r["speedup"], r["efficiency"]) for r in found] == [(1, 1.0, 100.0), (2, 1.0, 50.0)]
