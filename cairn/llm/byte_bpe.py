@@ -29,8 +29,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A space with white space on both sides, or between white space and the end: no pre-token needs to begin there.
 _INSIDE_SPACE = re.compile(r"\s (?:\s|\Z)")
 
-#: Characters of texts that are encoded together.
-_TOGETHER = 1 << 25
+#: Characters of texts that are encoded together; each needs up to 25 bytes of memory.
+_TOGETHER = 1 << 23
+#: Characters of chunks whose ids a worker remembers; each needs up to 40 bytes of memory.
+_REMEMBERED = 1 << 22
 
 _IDS = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
 _BYTES = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("data", pa.binary())])
@@ -138,25 +140,38 @@ class MergeReplay:
 
 
 class Encoder:
-    """Token ids of texts. Every distinct pre-token of the texts given together is encoded once."""
+    """Token ids of texts. Every distinct chunk between spaces is encoded once while it is among the remembered ones."""
 
-    def __init__(self, rank_file: str, split: str = SPLIT):
+    def __init__(self, rank_file: str, split: str = SPLIT, max_chars: int = _REMEMBERED):
         ranks = load_ranks(rank_file)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._replay, self._split = MergeReplay(ranks), regex.compile(split)
+        self._max_chars = max_chars
+        self._known: dict[str, bytes] = {}  # the ids of a space and the chunk after it
+        self._chars = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         chunks = [[t] if _INSIDE_SPACE.search(t) else t.split(" ") for t in texts]
         spaced = set().union(*(c[1:] for c in chunks))
-        plain = [" " + c for c in spaced if c.isalpha()]  # letters alone are one pre-token
-        parts = [*{c[0] for c in chunks}, *(" " + c for c in spaced if not c.isalpha())]
-        pieces = list(map(self._split.findall, parts))
-        words = list(set(plain).union(*pieces))
-        ids = dict(zip(words, self._replay.encode([w.encode() for w in words])))
-        heads = dict(zip(parts, [b"".join(map(ids.__getitem__, p)) for p in pieces]))
-        known = {w[1:]: i for some in (heads, {w: ids[w] for w in plain}) for w, i in some.items() if w[:1] == " "}.__getitem__
-        return [heads[c[0]] + b"".join(map(known, c[1:])) for c in chunks]
+        new = spaced.difference(self._known)
+        size = sum(map(len, new))
+        if self._chars + size > self._max_chars:
+            self._known, self._chars, new = {}, 0, spaced
+            size = sum(map(len, new))
+        new, heads = list(new), list({c[0] for c in chunks})
+        ids = self._parts(heads + [" " + c for c in new])
+        self._known.update(zip(new, ids[len(heads):]))
+        self._chars += size
+        first, known = dict(zip(heads, ids)), self._known.__getitem__
+        return [first[c[0]] + b"".join(map(known, c[1:])) for c in chunks]
+
+    def _parts(self, parts: list[str]) -> list[bytes]:
+        """The ids of each part, with all their distinct pre-tokens encoded together."""
+        pieces = [[p] if p[:1] == " " and p[1:].isalpha() else self._split.findall(p) for p in parts]  # letters alone are one
+        words = list(set().union(*pieces))
+        ids = dict(zip(words, self._replay.encode([w.encode() for w in words]))).__getitem__
+        return [ids(p[0]) if len(p) == 1 else b"".join(map(ids, p)) for p in pieces]
 
 
 @lru_cache(maxsize=2)
@@ -174,13 +189,11 @@ def encode(docs: DataFrame, rank_file: str, split: str = SPLIT) -> DataFrame:
     """
     def ids_of(rows):
         tool = encoder(rank_file, split)
-        for batch in rows:
-            doc_ids, texts = batch.column("doc_id"), batch.column("text").to_pylist()
-            for a, b in text.row_groups(texts, _TOGETHER):
-                found = tool.encode(texts[a:b])
-                ends = np.cumsum([0, *map(len, found)]) // 4
-                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
-                yield pa.RecordBatch.from_arrays([doc_ids[a:b], ids], schema=_IDS)
+        for some in text.parts(rows, _TOGETHER):
+            found = tool.encode(some.column("text").to_pylist())
+            ends = np.cumsum([0, *map(len, found)]) // 4
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+            yield pa.RecordBatch.from_arrays([some.column("doc_id"), ids], schema=_IDS)
 
     return text.id_and_text(docs).mapInArrow(ids_of, "doc_id long, ids array<int>")
 

@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,14 +43,19 @@ def id_and_text(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 def keep_rows(docs: DataFrame, kept: Callable[[list[str]], np.ndarray]) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, whose text passes ``kept``. A null text is passed as empty."""
     def chosen(rows):
-        for batch in rows:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for a, b in row_groups(texts):
-                yield batch.slice(a, b - a).filter(pa.array(kept(texts[a:b]), pa.bool_()))
+        for part in parts(rows, SLICE_CHARS):
+            yield part.filter(pa.array(kept([t or "" for t in part.column("text").to_pylist()]), pa.bool_()))
 
     return docs.mapInArrow(chosen, docs.schema)
 
 
+def parts(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Slices of batches whose texts together hold about ``limit`` characters, so that only those become Python strings."""
+    for batch in batches:
+        for a, b in size_groups(pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_pylist(), limit):
+            yield batch.slice(a, b - a)
+
+
 def row_groups(texts: list[str], limit: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
     """Ranges of neighbouring rows that together hold about ``limit`` characters."""
     return size_groups(map(len, texts), limit)

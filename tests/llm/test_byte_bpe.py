@@ -27,6 +27,15 @@ def test_ids_are_those_of_the_library(tokenizer_dir):
         assert [np.frombuffer(i, "<u4").tolist() for i in found] == [expected.encode_ordinary(t) for t in texts[at:at + 300]]
 
 
+def test_an_encoder_that_forgets_gives_the_same_ids(tokenizer_dir):
+    path = f"{tokenizer_dir}/byte_bpe_multi_50k.tiktoken"
+    tool, expected = byte_bpe.Encoder(path, max_chars=100), library(path)
+    for i in range(50):
+        words = f"the word{i} the other{i} again"
+        assert np.frombuffer(tool.encode([words])[0], "<u4").tolist() == expected.encode_ordinary(words)
+        assert sum(map(len, tool._known)) <= 100
+
+
 def test_a_merge_that_opens_an_earlier_one():
     """In this made-up vocabulary a merge makes a pair that ranks before it."""
     ranks = {bytes([b]): b for b in range(256)} | {b"bc": 300, b"cd": 301, b"abcd": 260, b"ab": 302, b"xab": 259}
