@@ -105,23 +105,21 @@ def cut(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int
     def pieces(rows):
         encoder, end = chunk_encoder(tokenizer_file, max_chunks), np.asarray([end_id], "<u4").tobytes()
         part, seen = TaskContext.get().partitionId(), defaultdict(int)
-        for batch in rows:
-            doc_ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
-            for a, b in text.row_groups(texts, text.HASHED_CHARS):
-                out = {name: [] for name in _PIECE.names}
-                for doc_id, data in zip(doc_ids[a:b], encoder.encode(texts[a:b])):
-                    data += end
-                    n, at = len(data) // 4, 0
-                    stop = n % capacity or min(n, capacity)
-                    while at < n:
-                        ids = data[4 * at:4 * stop]
-                        row = (doc_id, len(range(0, at, capacity)), at, stop - at, zlib.crc32(ids), part,
-                               seen[stop - at], np.frombuffer(ids, "<i4") if keep_ids else None)
-                        for name, value in zip(_PIECE.names, row):
-                            out[name].append(value)
-                        seen[stop - at] += 1
-                        at, stop = stop, stop + capacity
-                yield text.batch(out, _PIECE)
+        for some in text.parts(rows, text.HASHED_CHARS):
+            out = {name: [] for name in _PIECE.names}
+            for doc_id, data in zip(some.column("doc_id").to_pylist(), encoder.encode(some.column("text").to_pylist())):
+                data += end
+                n, at = len(data) // 4, 0
+                stop = n % capacity or min(n, capacity)
+                while at < n:
+                    ids = data[4 * at:4 * stop]
+                    row = (doc_id, len(range(0, at, capacity)), at, stop - at, zlib.crc32(ids), part,
+                           seen[stop - at], np.frombuffer(ids, "<i4") if keep_ids else None)
+                    for name, value in zip(_PIECE.names, row):
+                        out[name].append(value)
+                    seen[stop - at] += 1
+                    at, stop = stop, stop + capacity
+            yield text.batch(out, _PIECE)
 
     return text.id_and_text(docs).mapInArrow(pieces, _COLUMNS)
 
