@@ -19,14 +19,16 @@ from cairn.operators import timing
 from cairn.sources.store import BatchLog
 
 
-def table_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, path: str, max_bytes: int = 1 << 30) -> DataFrame:
     """A Parquet table read as a stream, with its schema taken from the files.
 
     ``path`` is a folder of Parquet files, or one ``<folder>/<name>.parquet``
-    file among others, which is then picked out of its folder by name.
+    file among others, which is then picked out of its folder by name. A batch
+    takes waiting files up to ``max_bytes``: every batch visits all of the state,
+    so their number must follow the size of the table, not its number of files.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
     location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if files.getFileStatus(location).isFile():
