@@ -37,8 +37,19 @@ def table_stream(spark: SparkSession, path: str, max_bytes: int = 1 << 30) -> Da
     return reader.parquet(path)
 
 
-def _run(writer, checkpoint: str) -> None:
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(spark: SparkSession, writer, checkpoint: str) -> None:
+    """Run a stream over all that waits.
+
+    A new stream deals its state over twice as many partitions as there are cores, or fewer if the session asks for
+    fewer: each writes files of its own in every batch, however little it holds. A resumed one keeps its number.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    asked = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(asked), 2 * spark.sparkContext.defaultParallelism))
+    try:
+        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(setting, asked)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -78,7 +89,7 @@ def run_timing_stream(spark: SparkSession, source_path: str, out_dir: str) -> Da
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/sums")
 
-    _run(sums.writeStream.outputMode("complete").foreachBatch(publish), f"{out_dir}/checkpoint")
+    _run(spark, sums.writeStream.outputMode("complete").foreachBatch(publish), f"{out_dir}/checkpoint")
     return scaling_from_sums(spark.read.parquet(f"{out_dir}/sums"))
 
 
@@ -102,7 +113,7 @@ def run_report_stream(spark: SparkSession, source_path: str, out_dir: str) -> Da
         stored = spark.read.parquet(f"{current.data_path}/batch={done[-1][0]}") if done else None
         current.write(batch_id, rep.merge_current(stored, rep.flatten(parsed)))
 
-    _run(table_stream(spark, source_path).writeStream.foreachBatch(upsert),
+    _run(spark, table_stream(spark, source_path).writeStream.foreachBatch(upsert),
          f"{out_dir}/checkpoint")
     done = current.committed()
     if not done:
@@ -134,7 +145,7 @@ def run_daily_counts_stream(spark: SparkSession, source_path: str, out_dir: str)
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/counts")
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{out_dir}/checkpoint")
+    _run(spark, counts.writeStream.outputMode("complete").foreachBatch(publish), f"{out_dir}/checkpoint")
     return spark.read.parquet(f"{out_dir}/counts")
 
 
@@ -148,6 +159,6 @@ def run_upload_stream(spark: SparkSession, source_path: str, out_dir: str) -> Da
     def ingest(batch: DataFrame, batch_id: int) -> None:
         ingest_uploads(batch, f"{out_dir}/batches/b{batch_id:08d}")
 
-    _run(table_stream(spark, source_path).writeStream.foreachBatch(ingest),
+    _run(spark, table_stream(spark, source_path).writeStream.foreachBatch(ingest),
          f"{out_dir}/checkpoint")
     return spark.read.parquet(f"{out_dir}/batches/*/status")

@@ -29,6 +29,21 @@ def test_daily_counts_cover_every_plot(spark, table):
     assert counts.agg(F.sum("plots")).first()[0] == spark.read.parquet(path).select("plot_id").distinct().count()
 
 
+def test_many_small_files_are_one_batch_with_little_state(spark, sf001):
+    out, folder = session.run_folder(spark, "few"), f"{session.run_folder(spark, 'parts')}/timing_runs.parquet"
+    spark.read.parquet(os.path.join(sf001, "timing_runs.parquet")).repartition(6).write.parquet(folder)
+    asked = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1000")
+        jobs.run_timing_stream(spark, folder, out)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1000"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", asked)
+    assert [f for f in os.listdir(f"{out}/checkpoint/commits") if f.isdigit()] == ["0"]
+    parts = [f for f in os.listdir(f"{out}/checkpoint/state/0") if f.isdigit()]
+    assert len(parts) == 2 * spark.sparkContext.defaultParallelism
+
+
 def test_current_reports_equal_the_batch(spark, table):
     from cairn.operators import reports
 
