@@ -2,11 +2,14 @@
 
 import datetime as dt
 import json
+import pathlib
 
 from pyspark.sql import functions as F
 
+from cairn import session
 from cairn.operators import reports as rep
 from cairn.plans import analysis
+from cairn.sources import store
 
 
 def _report(name, lr_r2, rf_r2, bench):
@@ -69,6 +72,22 @@ def test_parse_round_trip_and_status(spark):
     assert reasons == {"r4": "empty", "r5": "malformed", "r6": "missing_section"}
 
 
+def test_a_filter_on_the_status_parses_each_body_once(spark, capsys):
+    _, df = _bodies(spark)
+    rep.parse_reports(df).where("status = 'ok'").select("report_id").explain()
+    assert capsys.readouterr().out.count("from_json") <= 2  # the test for one element, and its keys
+
+
+def test_every_key_gets_a_file(spark):
+    folder = f"{session.run_folder(spark, 'files')}/lists"
+    rows = spark.range(60).selectExpr("id % 20 AS key", "id AS value")
+    store.one_file_each(rows, "key").option("header", "true").csv(folder)
+    files = [f for f in pathlib.Path(folder).rglob("*.csv")]
+    assert sorted(f.parent.name for f in files) == sorted(f"key={k}" for k in range(20))
+    assert all(len(f.read_text().split()) == 4 for f in files)
+    assert not (pathlib.Path(folder) / "_temporary").exists()
+
+
 def test_current_report_is_latest_and_merge_is_order_free(spark):
     _, df = _bodies(spark)
     flat = rep.flatten(rep.parse_reports(df))
