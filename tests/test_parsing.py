@@ -41,3 +41,19 @@ def test_export_keeps_microseconds(spark):
                                   "report_id long, request_id long, written_at timestamp, path string, body string")
     out = logs.export_reports(reports.parse_reports(table), session.run_folder(spark, "export"))
     assert out.first()["written_at"] == at
+
+
+# Made-up uploads.
+UPLOADS = [(1, "a.csv", "a,b\n1,2\n2,5\n3,7"), (2, "b.json", '[{"x": 1}, {"x": 2.5}]'), (3, "c.json", '[{"x": 1}'), (4, "d.txt", " \n")]
+
+
+def _parses(frame) -> bool:
+    plan = frame._jdf.queryExecution().optimizedPlan().toString()
+    return "from_csv" in plan or "from_json" in plan
+
+
+def test_later_steps_read_stored_cells(spark):
+    parsed = uploads.parse_uploads(spark.createDataFrame(UPLOADS, "upload_id long, filename string, content string"))
+    assert not any(map(_parses, (parsed.status, parsed.columns, parsed.rows)))
+    assert {r["upload_id"]: (r["status"], r["n_rows"], r["n_columns"]) for r in parsed.status.collect()} == {
+        1: ("ok", 3, 2), 2: ("ok", 2, 1), 3: ("corrupt", None, None), 4: ("empty", None, None)}
