@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cairn.operators import reports
 from cairn.plans import logs
+from cairn.plans import uploads as upload_jobs
 from cairn.sources import uploads
 
 
@@ -57,3 +58,9 @@ def test_later_steps_read_stored_cells(spark):
     assert not any(map(_parses, (parsed.status, parsed.columns, parsed.rows)))
     assert {r["upload_id"]: (r["status"], r["n_rows"], r["n_columns"]) for r in parsed.status.collect()} == {
         1: ("ok", 3, 2), 2: ("ok", 2, 1), 3: ("corrupt", None, None), 4: ("empty", None, None)}
+
+
+def test_a_table_in_one_file_is_parsed_over_several_tasks(spark):
+    table = spark.createDataFrame([(i, "a.csv", f"a\n{i}") for i in range(50)], "upload_id long, filename string, content string")
+    stored = uploads._dealt_files(table.coalesce(1), uploads.upload_format(F.col("filename")))
+    assert len(stored.inputFiles()) > 1 and stored.count() == 50
