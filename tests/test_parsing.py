@@ -64,3 +64,9 @@ def test_a_table_in_one_file_is_parsed_over_several_tasks(spark):
     table = spark.createDataFrame([(i, "a.csv", f"a\n{i}") for i in range(50)], "upload_id long, filename string, content string")
     stored = uploads._dealt_files(table.coalesce(1), uploads.upload_format(F.col("filename")))
     assert len(stored.inputFiles()) > 1 and stored.count() == 50
+
+
+def test_profiles_do_not_parse_again(spark):
+    parsed = uploads.parse_uploads(spark.createDataFrame(UPLOADS, "upload_id long, filename string, content string"))
+    found = upload_jobs.profile_summary(parsed)
+    assert not _parses(found) and sorted(map(tuple, found.collect())) == [(1, 3, 2, 2, 3), (2, 2, 1, 1, 2)]
