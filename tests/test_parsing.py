@@ -70,3 +70,10 @@ def test_profiles_do_not_parse_again(spark):
     parsed = uploads.parse_uploads(spark.createDataFrame(UPLOADS, "upload_id long, filename string, content string"))
     found = upload_jobs.profile_summary(parsed)
     assert not _parses(found) and sorted(map(tuple, found.collect())) == [(1, 3, 2, 2, 3), (2, 2, 1, 1, 2)]
+
+
+def test_correlations_do_not_parse_again(spark):
+    parsed = uploads.parse_uploads(spark.createDataFrame(UPLOADS, "upload_id long, filename string, content string"))
+    found = upload_jobs.target_correlations(parsed)
+    row = found.first()
+    assert not _parses(found) and found.count() == 1 and row[:3] == (1, "b", "a") and 0.99 < row["r"] < 1
