@@ -88,6 +88,18 @@ def test_every_key_gets_a_file(spark):
     assert not (pathlib.Path(folder) / "_temporary").exists()
 
 
+def test_files_of_grouped_rows_are_written_by_many_tasks(spark):
+    folder, usual = f"{session.run_folder(spark, 'files')}/lists", spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 4 * spark.sparkContext.defaultParallelism)  # as many as the writer asks for
+    try:
+        lists = spark.range(300).selectExpr("id % 100 AS key", "id").groupBy("key").agg(F.collect_list("id").alias("values"))
+        store.one_file_each(lists.select("key", F.explode("values").alias("value")), "key").csv(folder)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    files = [f.name for f in pathlib.Path(folder).rglob("*.csv")]
+    assert len(files) == 100 and len({name.split("-")[1] for name in files}) > spark.sparkContext.defaultParallelism
+
+
 def test_current_report_is_latest_and_merge_is_order_free(spark):
     _, df = _bodies(spark)
     flat = rep.flatten(rep.parse_reports(df))
