@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -51,19 +52,20 @@ class MergeReplay:
         self._ranks = ranks
         self._end = max(ranks.values()) + 1  # stands after every word
         self._gone = self._end + 1           # stands where a token was merged into the one before
-        self._bytes = np.array([ranks[bytes([b])] for b in range(256)])
+        self._bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = sorted((self._pair(ranks[token[:i]], ranks[token[i:]]), rank) for token, rank in ranks.items()
                        for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks)
-        self._pairs, self._merged = np.array(pairs, np.int64).reshape(-1, 2).T.copy()
+        self._pairs, merged = np.array(pairs, np.int64).reshape(-1, 2).T.copy()
+        self._merged = merged.astype(np.int32)
 
     def _pair(self, left, right):
         return left * (self._gone + 1) + right
 
     def _merges(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair merges into, -1 if none."""
-        pair = self._pair(left, right)
+        pair = self._pair(left.astype(np.int64), right)
         at = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
-        return np.where(self._pairs[at] == pair, self._merged[at], -1)
+        return np.where(self._pairs[at] == pair, self._merged[at], np.int32(-1))
 
     def encode(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word as little-endian unsigned 32-bit integers."""
@@ -92,8 +94,8 @@ class MergeReplay:
         Returns places in words where a merge made a pair that ranks before it, so that the order was not kept.
         """
         n, early = len(tokens), []
-        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
-        merge = np.append(self._merges(tokens[:-1], tokens[1:]), -1)  # what each token and the next one merge into
+        after, before = np.arange(1, n + 1, dtype=np.int32), np.arange(-1, n - 1, dtype=np.int32)
+        merge = np.append(self._merges(tokens[:-1], tokens[1:]), np.int32(-1))  # what each token and the next one merge into
         places: list[list[int]] = [[] for _ in range(self._end)]
         order = np.argsort(merge, kind="stable")[np.count_nonzero(merge < 0):]
         found, first = np.unique(merge[order], return_index=True)
@@ -143,28 +145,31 @@ class Encoder:
     """Token ids of texts. Every distinct chunk between spaces is encoded once while it is among the remembered ones."""
 
     def __init__(self, rank_file: str, split: str = SPLIT, max_chars: int = _REMEMBERED):
-        ranks = load_ranks(rank_file)
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        self._replay, self._split = MergeReplay(ranks), regex.compile(split)
+        self._replay, self._split = MergeReplay(load_ranks(rank_file)), regex.compile(split)
         self._max_chars = max_chars
         self._known: dict[str, bytes] = {}  # the ids of a space and the chunk after it
         self._chars = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        chunks = [[t] if _INSIDE_SPACE.search(t) else t.split(" ") for t in texts]
-        spaced = set().union(*(c[1:] for c in chunks))
+        whole = [_INSIDE_SPACE.search(t) is not None for t in texts]
+        firsts, spaced = [], set()
+        for t, uncut in zip(texts, whole):  # only distinct chunks are kept; each text is cut again below
+            first, *rest = [t] if uncut else t.split(" ")
+            firsts.append(first)
+            spaced.update(rest)
         new = spaced.difference(self._known)
         size = sum(map(len, new))
         if self._chars + size > self._max_chars:
             self._known, self._chars, new = {}, 0, spaced
             size = sum(map(len, new))
-        new, heads = list(new), list({c[0] for c in chunks})
+        new, heads = list(new), list(set(firsts))
         ids = self._parts(heads + [" " + c for c in new])
         self._known.update(zip(new, ids[len(heads):]))
         self._chars += size
-        first, known = dict(zip(heads, ids)), self._known.__getitem__
-        return [first[c[0]] + b"".join(map(known, c[1:])) for c in chunks]
+        head, known = dict(zip(heads, ids)), self._known.__getitem__
+        return [head[first] + (b"" if uncut else b"".join(map(known, t.split(" ")[1:])))
+                for t, first, uncut in zip(texts, firsts, whole)]
 
     def _parts(self, parts: list[str]) -> list[bytes]:
         """The ids of each part, with all their distinct pre-tokens encoded together."""
@@ -180,6 +185,13 @@ def encoder(rank_file: str, split: str = SPLIT) -> Encoder:
     return Encoder(rank_file, split)
 
 
+@lru_cache(maxsize=2)
+def tokens(rank_file: str) -> pa.BinaryArray:
+    """The tokens of a rank file by rank, null where a rank has none: all that decoding needs, kept between tasks."""
+    by_rank = {rank: token for token, rank in load_ranks(rank_file).items()}
+    return pa.array([by_rank.get(i) for i in range(max(by_rank) + 1)], pa.binary())
+
+
 def encode(docs: DataFrame, rank_file: str, split: str = SPLIT) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id and the token ids of the whole text.
 
@@ -201,12 +213,15 @@ def encode(docs: DataFrame, rank_file: str, split: str = SPLIT) -> DataFrame:
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with ``data``, the bytes that the ids stand for. Null ids give no bytes."""
     def bytes_of(rows):
-        token = encoder(rank_file).tokens.__getitem__
+        known = tokens(rank_file)
         for batch in rows:
-            sizes = [len(i) if i.is_valid else 0 for i in batch.column("ids")]
+            sizes = pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_pylist()
             for a, b in text.size_groups(sizes, 1 << 20):
                 part = batch.slice(a, b - a)
-                data = [b"".join(map(token, ids or ())) for ids in part.column("ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.select(["doc_id", "ids"]).columns, pa.array(data, pa.binary())], schema=_BYTES)
+                ends = pa.array(np.cumsum([0, *sizes[a:b]]), pa.int32())
+                data = pc.binary_join(pa.ListArray.from_arrays(ends, known.take(part.column("ids").flatten())), b"")
+                if data.null_count:
+                    raise KeyError("an id that stands for no token")
+                yield pa.RecordBatch.from_arrays([*part.select(["doc_id", "ids"]).columns, data], schema=_BYTES)
 
     return encoded.select("doc_id", "ids").mapInArrow(bytes_of, "doc_id long, ids array<int>, data binary")

@@ -1,6 +1,7 @@
 """Byte-level BPE against the public library and an exact round trip."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -36,6 +37,18 @@ def test_an_encoder_that_forgets_gives_the_same_ids(tokenizer_dir):
         assert sum(map(len, tool._known)) <= 100
 
 
+def test_repeated_words_take_memory_once(tokenizer_dir):
+    tool = byte_bpe.Encoder(f"{tokenizer_dir}/byte_bpe_multi_50k.tiktoken")
+    texts = [" ".join(f"word{i % 50}" for i in range(500))] * 1000
+    tracemalloc.start()
+    try:
+        ids = tool.encode(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * sum(map(len, ids))
+
+
 def test_a_merge_that_opens_an_earlier_one():
     """In this made-up vocabulary a merge makes a pair that ranks before it."""
     ranks = {bytes([b]): b for b in range(256)} | {b"bc": 300, b"cd": 301, b"abcd": 260, b"ab": 302, b"xab": 259}
