@@ -77,3 +77,13 @@ def test_correlations_do_not_parse_again(spark):
     found = upload_jobs.target_correlations(parsed)
     row = found.first()
     assert not _parses(found) and found.count() == 1 and row[:3] == (1, "b", "a") and 0.99 < row["r"] < 1
+
+
+def test_correlations_convert_every_cell_once(spark):
+    content = "n,a,b,t\nx,1.5,2,1\ny,NaN,3,2\nz,2.5,,3\n,3.5,5,4\nw,4.5,6,5"
+    parsed = uploads.parse_uploads(spark.createDataFrame([(1, "a.csv", content)], "upload_id long, filename string, content string"))
+    rows = uploads.numeric_rows(parsed).orderBy("row_no").collect()
+    assert [r["clean"] for r in rows] == [True, False, False, False, True] and rows[2]["nums"] == [2.5, None, 3.0]
+    assert rows[0]["names"] == ["a", "b", "t"] and rows[0]["ordinals"] == [2, 3, 4]
+    plan = upload_jobs.target_correlations(parsed)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_cast") == 1
